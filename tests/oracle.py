@@ -23,7 +23,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())
@@ -43,7 +43,13 @@ def _norm(v):
 def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     pdf = pdf[columns].astype(object).where(pdf[columns].notna(), None)
     out = [tuple(_norm(v) for v in row) for row in pdf.itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple((x is None, _sort_text(x)) for x in r))
+
+
+def _sort_text(x) -> str:
+    if isinstance(x, float):
+        return f"{x:.4e}"
+    return str(x)
 
 
 def assert_same(spark_df, sql: str, root: str, rel: float = 1e-6) -> None:
