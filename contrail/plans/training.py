@@ -17,7 +17,14 @@ from contrail.plans.modeling import Preprocessor, TASKS, train_rows, training_se
 from contrail.schemas import CATEGORICAL_FEATURES, FEATURE_ORDER, LABELS
 from contrail.session import cut_lineage, fresh_dir
 
-PARAMS = models.TreeParams()
+# Default boosting parameters per kind of task. Delay minutes are heavy-tailed,
+# so the regressions use shallow trees on large leaves to avoid chasing outliers.
+CLASSIFIER_PARAMS = models.TreeParams()
+REGRESSOR_PARAMS = models.TreeParams(maxIter=20, maxDepth=3, stepSize=0.05, subsamplingRate=0.8, minInstancesPerNode=1000)
+
+
+def default_params(task: str) -> models.TreeParams:
+    return REGRESSOR_PARAMS if task in ("minutes", "log_minutes") else CLASSIFIER_PARAMS
 PROBABILITY_PLACES = 4
 
 
@@ -34,9 +41,10 @@ def positive_weight(train: DataFrame, label: str) -> float:
     return row["neg"] / max(row["pos"], 1)
 
 
-def fit_task(vec: DataFrame, task: str, params: models.TreeParams = PARAMS):
+def fit_task(vec: DataFrame, task: str, params: models.TreeParams | None = None):
     """Fit one task's model on its train population."""
     t = TASKS[task]
+    params = params or default_params(task)
     train = t.population(train_rows(vec))
     if task == "minutes":
         return models.fit_regressor(train, F.col("target_delay_minutes"), params)
