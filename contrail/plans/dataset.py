@@ -49,7 +49,11 @@ def attach_end_weather(
 
 def labelled_dataset(flights: DataFrame, weather: DataFrame, clip: bool = False) -> DataFrame:
     """Flights (one row per flight_id) with 2 x 17 weather columns and the three labels."""
-    observations = current_observations(weather)
+    return labelled_from_observations(flights, current_observations(weather), clip)
+
+
+def labelled_from_observations(flights: DataFrame, observations: DataFrame, clip: bool = False) -> DataFrame:
+    """As ``labelled_dataset``, from weather already reduced to one row per airport and hour."""
     timed = flights.withColumns(schedule_columns())
     with_origin = attach_end_weather(timed, observations, "Origin", "dep_ts", ORIGIN_PREFIX)
     with_dest = attach_end_weather(with_origin, observations, "Dest", "arr_ts", DEST_PREFIX)
