@@ -36,7 +36,7 @@ def _neighbours_bounded(obs: DataFrame, key: str, reach: int) -> DataFrame:
     home = F.floor(F.col("_t") / span)
     rows = obs.select(
         "*",
-        F.explode(
+        F.inline(
             F.filter(
                 F.array(
                     F.struct(home.alias("part"), F.lit(True).alias("own"), F.lit(True).alias("keep")),
@@ -47,14 +47,13 @@ def _neighbours_bounded(obs: DataFrame, key: str, reach: int) -> DataFrame:
                 ),
                 lambda s: s["keep"],
             )
-        ).alias("_copy"),
-    )
-    w = Window.partitionBy(key, F.col("_copy.part")).orderBy("_t")
+        ),
+    ).withColumnsRenamed({"part": "_part", "own": "_own", "keep": "_keep"})
+    w = Window.partitionBy(key, "_part").orderBy("_t")
     return (
-        rows.withColumn("_prev", F.lag("_t").over(w))
-        .withColumn("_next", F.lead("_t").over(w))
-        .filter(F.col("_copy.own"))
-        .drop("_copy")
+        rows.select("*", F.lag("_t").over(w).alias("_prev"), F.lead("_t").over(w).alias("_next"))
+        .filter(F.col("_own"))
+        .drop("_part", "_own", "_keep")
     )
 
 
@@ -103,6 +102,35 @@ def ownership_intervals(
     )
 
 
+def join_intervals(
+    left: DataFrame,
+    intervals: DataFrame,
+    left_key: Column | str,
+    probe: Column | str,
+    right_key: str,
+    renames: dict[str, str],
+    bucket_seconds: int = 3600,
+) -> DataFrame:
+    """Left-join probes to prepared ``ownership_intervals`` (built with a tolerance).
+
+    ``renames`` maps interval payload columns to output names. Building the
+    intervals once and joining them for several probe columns lets Spark
+    reuse the same exchange for every join.
+    """
+    lk = F.col(left_key) if isinstance(left_key, str) else left_key
+    pr = F.col(probe) if isinstance(probe, str) else probe
+    probes = left.withColumn("_lkey", lk).withColumn("_p", seconds_since_epoch(pr))
+    probes = probes.withColumn("_pb", F.floor(F.col("_p") / int(bucket_seconds)))
+    side = intervals.withColumnRenamed(right_key, "_rkey")
+    cond = (
+        (probes["_lkey"] == side["_rkey"])
+        & (probes["_pb"] == side["_bucket"])
+        & probes["_p"].between(side["_lo"], side["_hi"])
+    )
+    joined = probes.join(side, cond, "left").withColumnsRenamed(renames)
+    return joined.drop("_lkey", "_p", "_pb", "_rkey", "_lo", "_hi", "_bucket", *[c for c in side.columns if c not in renames])
+
+
 def asof_nearest(
     left: DataFrame,
     right: DataFrame,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators.asof import asof_nearest
+from contrail.operators.asof import join_intervals, ownership_intervals
 from contrail.operators.labels import label_columns
 from contrail.operators.schedule import schedule_columns
 from contrail.operators.weather import conform_measures, current_observations
@@ -30,23 +30,6 @@ DATASET_COLUMNS = (
 )
 
 
-def attach_end_weather(
-    flights: DataFrame, observations: DataFrame, key: str, probe: str, prefix: str
-) -> DataFrame:
-    """Attach one end's nearest observation (within the tolerance) as prefixed measures."""
-    obs = conform_measures(observations, prefix)
-    return asof_nearest(
-        flights,
-        obs,
-        left_key=key,
-        probe=probe,
-        right_key="airport",
-        right_time="time",
-        payload=[prefix + m for m in MEASURES],
-        tolerance_seconds=TOLERANCE_SECONDS,
-    ).drop("time")
-
-
 def labelled_dataset(flights: DataFrame, weather: DataFrame, clip: bool = False) -> DataFrame:
     """Flights (one row per flight_id) with 2 x 17 weather columns and the three labels."""
     return labelled_from_observations(flights, current_observations(weather), clip)
@@ -55,11 +38,22 @@ def labelled_dataset(flights: DataFrame, weather: DataFrame, clip: bool = False)
 def labelled_from_observations(flights: DataFrame, observations: DataFrame, clip: bool = False) -> DataFrame:
     """As ``labelled_dataset``, from weather already reduced to one row per airport and hour."""
     timed = flights.withColumns(schedule_columns())
-    with_origin = attach_end_weather(timed, observations, "Origin", "dep_ts", ORIGIN_PREFIX)
-    with_dest = attach_end_weather(with_origin, observations, "Dest", "arr_ts", DEST_PREFIX)
+    intervals = weather_intervals(observations)
+    with_origin = join_intervals(
+        timed, intervals, "Origin", "dep_ts", "airport", {m: ORIGIN_PREFIX + m for m in MEASURES}
+    )
+    with_dest = join_intervals(
+        with_origin, intervals, "Dest", "arr_ts", "airport", {m: DEST_PREFIX + m for m in MEASURES}
+    )
     return with_dest.withColumns(label_columns(clip)).select(*DATASET_COLUMNS)
 
 
+def weather_intervals(observations: DataFrame) -> DataFrame:
+    """Each observation with the interval of probe times it is nearest to (within the tolerance)."""
+    obs = conform_measures(observations, "")
+    return ownership_intervals(obs, "airport", "time", TOLERANCE_SECONDS, 3600).drop("time")
+
+
 def build_labelled_dataset(spark: SparkSession, root: str) -> DataFrame:
     """The 75-column labelled dataset over the landed flights and weather under ``root``."""
     return labelled_dataset(read_flights(spark, root), read_table(spark, root, "weather"))

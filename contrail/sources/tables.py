@@ -17,5 +17,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_flights(spark: SparkSession, root: str) -> DataFrame:
-    """Landed flights, one row per flight_id (landed repeats are exact copies)."""
-    return read_table(spark, root, "flights").dropDuplicates(["flight_id"])
+    """Landed flights, one row per flight_id.
+
+    Landed repeats are exact copies, so a hash-based ``distinct`` (partially
+    aggregated on the map side) removes them.
+    """
+    return read_table(spark, root, "flights").distinct()
