@@ -165,7 +165,7 @@ def asof_nearest(
             F.max(seconds_since_epoch(F.col(right_time))).alias("_tmax"),
         )
         probes = probes.join(span, probes["_lkey"] == span["_skey"], "left").withColumn(
-            "_p", F.least(F.greatest(F.col("_p"), F.col("_tmin")), F.col("_tmax"))
+            "_p", F.when(F.col("_p").isNotNull(), F.least(F.greatest(F.col("_p"), F.col("_tmin")), F.col("_tmax")))
         ).drop("_skey", "_tmin", "_tmax")
     probes = probes.withColumn("_pb", F.floor(F.col("_p") / int(bucket_seconds)))
     cond = (

@@ -79,18 +79,22 @@ def assign_by_position(
     return uniform.unionByName(mixed).drop(*helper)
 
 
-def _quota_table(df: DataFrame, strata: list[str], total: Column) -> DataFrame:
-    """Largest-remainder quotas: per stratum of size c, floor or ceil of total x c / N, summing to total.
-
-    ``total`` is an expression over ``_N`` (all rows). Integer arithmetic only.
+def _quota_table(df: DataFrame, strata: list[str], share_num: Column, share_den: Column, total: Column) -> DataFrame:
+    """Largest-remainder quotas per stratum, in integer arithmetic.
+
+    Each stratum of size ``_c`` is owed ``share_num / share_den`` rows
+    (expressions over ``_c`` and ``_N``, the number of all rows). It gets the
+    floor of that, and the strata with the largest remainders get one more
+    each until the quotas add up to ``total``; so every quota is within one
+    of what the stratum is owed.
     """
     sizes = df.groupBy(*strata).agg(F.count(F.lit(1)).alias("_c"))
-    n = F.sum("_c").over(Window.partitionBy())
-    sizes = sizes.withColumn("_N", n).withColumn("_T", total)
-    sizes = sizes.withColumn("_base", F.floor(F.col("_T") * F.col("_c") / F.col("_N")).cast("long"))
-    sizes = sizes.withColumn("_rem", F.col("_T") * F.col("_c") - F.col("_base") * F.col("_N"))
-    short = F.col("_T") - F.sum("_base").over(Window.partitionBy())
-    order = Window.orderBy(F.col("_rem").desc(), *[F.col(s) for s in strata])
+    sizes = sizes.withColumn("_N", F.sum("_c").over(Window.partitionBy()))
+    sizes = sizes.withColumn("_num", share_num.cast("long")).withColumn("_den", share_den.cast("long"))
+    sizes = sizes.withColumn("_base", F.floor(F.col("_num") / F.col("_den")).cast("long"))
+    sizes = sizes.withColumn("_rem", F.col("_num") - F.col("_base") * F.col("_den"))
+    short = total - F.sum("_base").over(Window.partitionBy())
+    order = Window.orderBy((F.col("_rem") / F.col("_den")).desc(), *[F.col(s) for s in strata])
     extra = (F.row_number().over(order) <= short).cast("long")
     return sizes.withColumn("_quota", F.col("_base") + extra).select(*strata, "_quota")
 
@@ -103,7 +107,7 @@ def stratified_split(
     The quota table has one row per class, so its windows are tiny.
     """
     total = F.ceil(F.col("_N") * test.numerator / F.lit(test.denominator)).cast("long")
-    quotas = _quota_table(df, [stratum], total)
+    quotas = _quota_table(df, [stratum], F.col("_c") * test.numerator, F.lit(test.denominator), total)
     key = seeded_hash(id_col, seed, "split")
     return assign_by_position(
         df.withColumn("_key", key),
@@ -123,7 +127,8 @@ def subsample(
     strata = [stratum] if stratum else []
     work = df.withColumn("_one", F.lit(1)) if not strata else df
     strata = strata or ["_one"]
-    quotas = _quota_table(work, strata, F.least(F.lit(n).cast("long"), F.col("_N")))
+    take = F.least(F.lit(n).cast("long"), F.col("_N"))
+    quotas = _quota_table(work, strata, F.col("_c") * take, F.col("_N"), take)
     key = seeded_hash(id_col, seed, salt)
     picked = assign_by_position(
         work.withColumn("_key", key),

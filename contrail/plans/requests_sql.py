@@ -61,9 +61,10 @@ c AS (
   FROM {source} AS n LEFT JOIN airports o ON o.iata = n.origin LEFT JOIN airports d ON d.iata = n.dest
 ),
 h AS (
-  SELECT *, round_even(3958.8 * 2 * asin(sqrt(least(
+  SELECT *, CASE WHEN origin_lat IS NOT NULL AND origin_lon IS NOT NULL AND dest_lat IS NOT NULL AND dest_lon IS NOT NULL
+    THEN round_even(3958.8 * 2 * asin(sqrt(least(
       pow(sin(radians(dest_lat - origin_lat) / 2), 2)
-      + cos(radians(origin_lat)) * cos(radians(dest_lat)) * pow(sin(radians(dest_lon - origin_lon) / 2), 2), 1.0))), 1) AS distance
+      + cos(radians(origin_lat)) * cos(radians(dest_lat)) * pow(sin(radians(dest_lon - origin_lon) / 2), 2), 1.0))), 1) END AS distance
   FROM c
 ),
 e AS (
