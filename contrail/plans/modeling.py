@@ -217,3 +217,26 @@ def assembled_features(spark: SparkSession, root: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     return assembled_features(spark, root).select("flight_id", "split", "features")
+
+
+# Reference SQL (DuckDB) for the jobs above whose result does not depend on the seeded split.
+TEMPORAL_SPLIT_SQL = """
+WITH fl AS (SELECT * FROM flights QUALIFY row_number() OVER (PARTITION BY flight_id) = 1),
+d AS (
+  SELECT flight_id, CASE WHEN regexp_full_match(FlightDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                    THEN CAST(try_strptime(FlightDate, '%Y-%m-%d') AS DATE) END AS day
+  FROM fl
+)
+SELECT flight_id,
+  CASE WHEN day IS NULL OR year(day) <> 2024 THEN NULL
+       WHEN month(day) <= 10 THEN 'train' WHEN month(day) = 11 THEN 'validation' ELSE 'test' END AS split
+FROM d"""
+
+ASSIGN_FLIGHT_SEQUENCE_SQL = """
+WITH fl AS (SELECT * FROM flights QUALIFY row_number() OVER (PARTITION BY flight_id) = 1),
+d AS (
+  SELECT flight_id, CASE WHEN regexp_full_match(FlightDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                    THEN CAST(try_strptime(FlightDate, '%Y-%m-%d') AS DATE) END AS day
+  FROM fl
+)
+SELECT flight_id, row_number() OVER (ORDER BY day NULLS LAST, flight_id)::BIGINT AS seq FROM d"""
