@@ -171,3 +171,18 @@ def explain_predictions(spark: SparkSession, root: str) -> DataFrame:
     return vec.select("flight_id", "features").mapInPandas(
         treeshap.explain_batches(ens, "flight_id", "features", FEATURE_ORDER), schema
     )
+
+
+def model_feature_importance(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The delay model's built-in split importances, top ``k`` features ranked.
+
+    This is the fallback ranking when no per-flight attributions are at hand.
+    The importance vector has one entry per feature, so it is small.
+    """
+    vec, _ = prepared_vectors(spark, root)
+    model = fit_task(vec, "delayed")
+    values = model.featureImportances.toArray().tolist()
+    rows = sorted(zip(FEATURE_ORDER, values), key=lambda fv: (-fv[1], fv[0]))[:k]
+    return spark.createDataFrame(
+        [(f, float(v), i + 1) for i, (f, v) in enumerate(rows)], "feature string, importance double, rank int"
+    )
