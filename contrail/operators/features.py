@@ -13,7 +13,6 @@ from contrail.schemas import (
     DEST_PREFIX,
     FEATURE_ORDER,
     LABELS,
-    MEASURES,
     NUMERIC_FEATURES,
     ORIGIN_PREFIX,
 )

@@ -22,9 +22,9 @@ from contrail.schemas import MEASURES, ORIGIN_PREFIX
 from contrail.sources.tables import read_flights, read_table
 
 
-def labelled_flights(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct flights with their labels (no weather)."""
-    return read_flights(spark, root).withColumns(label_columns())
+def labelled_flights(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Distinct flights with their labels (no weather), with ``columns`` kept besides."""
+    return read_flights(spark, root, "Cancelled", "ArrDel15", "ArrDelay", *columns).withColumns(label_columns())
 
 
 def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +44,8 @@ def airport_disruption_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def carrier_disruption_rates(spark: SparkSession, root: str) -> DataFrame:
-    return reports.carrier_disruption_rates(labelled_flights(spark, root), read_table(spark, root, "carriers"))
+    flights = labelled_flights(spark, root, "Reporting_Airline", "Month")
+    return reports.carrier_disruption_rates(flights, read_table(spark, root, "carriers"))
 
 
 def cohort_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -52,15 +53,16 @@ def cohort_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_dataset_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.approx_summary(labelled_flights(spark, root))
+    cols = ("Origin", "Dest", "Reporting_Airline", "Flight_Number_Reporting_Airline")
+    return reports.approx_summary(labelled_flights(spark, root, *cols))
 
 
 def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return reports.departure_delay_metrics(labelled_flights(spark, root))
+    return reports.departure_delay_metrics(labelled_flights(spark, root, "DepDelay"))
 
 
 def segment_errors(spark: SparkSession, root: str) -> DataFrame:
-    return reports.departure_delay_segments(labelled_flights(spark, root))
+    return reports.departure_delay_segments(labelled_flights(spark, root, "DepDelay"))
 
 
 def weather_disruption_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -77,12 +79,15 @@ def weather_disruption_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scheduled_timestamps(spark: SparkSession, root: str) -> DataFrame:
-    return read_flights(spark, root).withColumns(schedule_columns()).select("flight_id", "dep_ts", "arr_ts")
+    flights = read_flights(spark, root, "FlightDate", "CRSDepTime", "CRSArrTime")
+    return flights.withColumns(schedule_columns()).select("flight_id", "dep_ts", "arr_ts")
 
 
 def asof_origin_weather(spark: SparkSession, root: str) -> DataFrame:
     """Each flight with the origin observation nearest its scheduled departure (within 3 h)."""
-    flights = read_flights(spark, root).withColumns(schedule_columns())
+    flights = read_flights(spark, root, "Origin", "FlightDate", "CRSDepTime", "CRSArrTime").withColumns(
+        schedule_columns()
+    )
     obs = current_observations(read_table(spark, root, "weather")).withColumnRenamed("time", "obs_time")
     joined = asof_nearest(
         flights.select("flight_id", F.col("Origin").alias("airport"), F.col("dep_ts").alias("probe_time")),
@@ -113,20 +118,21 @@ def operated_cohort(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clock_features(spark: SparkSession, root: str) -> DataFrame:
-    return read_flights(spark, root).withColumns(feat.clock_columns()).select(
+    return read_flights(spark, root, "CRSDepTime", "CRSArrTime").withColumns(feat.clock_columns()).select(
         "flight_id", "dep_hour", "dep_minute", "arr_hour"
     )
 
 
 def calendar_features(spark: SparkSession, root: str) -> DataFrame:
-    return read_flights(spark, root).withColumns(feat.calendar_columns()).select(
+    flights = read_flights(spark, root, "Month", "Quarter", "DayofMonth", "DayOfWeek", "FlightDate")
+    return flights.withColumns(feat.calendar_columns()).select(
         "flight_id", "Month", "Quarter", "DayofMonth", "DayOfWeek", "is_weekend",
         "date_month", "date_quarter", "date_day", "date_weekday", "date_is_weekend",
     )
 
 
 def time_blocks(spark: SparkSession, root: str) -> DataFrame:
-    df = read_flights(spark, root).withColumns(feat.clock_columns())
+    df = read_flights(spark, root, "CRSDepTime", "CRSArrTime").withColumns(feat.clock_columns())
     return df.select(
         "flight_id",
         "dep_hour",
@@ -144,7 +150,7 @@ def weather_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flag_holidays(spark: SparkSession, root: str) -> DataFrame:
-    flagged = feat.flag_holidays(read_flights(spark, root), read_table(spark, root, "holidays"))
+    flagged = feat.flag_holidays(read_flights(spark, root, "FlightDate"), read_table(spark, root, "holidays"))
     return flagged.select("flight_id", "is_holiday", "is_holiday_serving")
 
 

@@ -9,7 +9,6 @@ labels. All reports over the labelled dataset start here.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from contrail.operators.asof import join_intervals, ownership_intervals
 from contrail.operators.labels import label_columns

@@ -52,7 +52,7 @@ TASKS = {
 
 def split_flights(spark: SparkSession, root: str) -> DataFrame:
     """Distinct flights with labels and the shared 80/20 split stratified on cancellation."""
-    flights = read_flights(spark, root).withColumns(label_columns()).select(
+    flights = read_flights(spark, root, "FlightDate", "Cancelled", "ArrDel15", "ArrDelay").withColumns(label_columns()).select(
         "flight_id", "FlightDate", "target_cancelled", "target_delayed", "target_delay_minutes"
     )
     return sampling.stratified_split(flights, "target_cancelled")
@@ -63,11 +63,11 @@ def stratified_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def temporal_split(spark: SparkSession, root: str) -> DataFrame:
-    return sampling.temporal_split(read_flights(spark, root)).select("flight_id", "split")
+    return sampling.temporal_split(read_flights(spark, root, "FlightDate")).select("flight_id", "split")
 
 
 def assign_flight_sequence(spark: SparkSession, root: str) -> DataFrame:
-    return sampling.sequence_numbers(read_flights(spark, root).select("flight_id", "FlightDate")).select(
+    return sampling.sequence_numbers(read_flights(spark, root, "FlightDate")).select(
         "flight_id", "seq"
     )
 

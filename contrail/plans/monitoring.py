@@ -25,7 +25,7 @@ def scores_with_outcomes(spark: SparkSession, root: str) -> DataFrame:
     The flights side is deduplicated by flight_id, so its aggregate output is
     already hash-partitioned on the join key.
     """
-    flights = read_flights(spark, root).withColumns(label_columns()).select(
+    flights = read_flights(spark, root, "Month", "Cancelled", "ArrDel15", "ArrDelay").withColumns(label_columns()).select(
         "flight_id", "Month", "target_cancelled", "target_delayed"
     )
     return logged_scores(spark, root).join(flights, "flight_id")

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators import models, preprocessing as prep, treeshap
+from contrail.operators import models, treeshap
 from contrail.operators.bundle import Bundle, load_bundle, save_bundle, tree_nodes
 from contrail.plans.modeling import Preprocessor, TASKS, train_rows, training_set
-from contrail.schemas import CATEGORICAL_FEATURES, FEATURE_ORDER, LABELS
+from contrail.schemas import FEATURE_ORDER, LABELS
 from contrail.session import cut_lineage, fresh_dir
 
 # Default boosting parameters per kind of task. Delay minutes are heavy-tailed,

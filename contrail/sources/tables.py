@@ -16,10 +16,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def read_flights(spark: SparkSession, root: str) -> DataFrame:
-    """Landed flights, one row per flight_id.
+def read_flights(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Landed flights, one row per flight_id, optionally only ``columns`` (flight_id is always kept).
 
-    Landed repeats are exact copies, so a hash-based ``distinct`` (partially
-    aggregated on the map side) removes them.
+    Landed repeats are exact copies, so a hash-based ``distinct`` over any
+    projection that includes flight_id leaves one row per flight. Projecting
+    first keeps the deduplicating shuffle as narrow as the job needs.
     """
-    return read_table(spark, root, "flights").distinct()
+    flights = read_table(spark, root, "flights")
+    if columns:
+        flights = flights.select("flight_id", *[c for c in columns if c != "flight_id"])
+    return flights.distinct()

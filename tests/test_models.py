@@ -2,7 +2,6 @@
 
 import math
 
-from pyspark.sql import functions as F
 
 from contrail.operators import treeshap
 from contrail.operators.bundle import load_bundle
