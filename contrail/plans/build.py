@@ -17,7 +17,7 @@ from contrail.operators.asof import asof_nearest
 from contrail.operators.labels import label_columns, operated
 from contrail.operators.schedule import schedule_columns
 from contrail.operators.weather import conform_measures, current_observations
-from contrail.plans.dataset import TOLERANCE_SECONDS, build_labelled_dataset
+from contrail.plans.dataset import BUCKET_SECONDS, TOLERANCE_SECONDS, build_labelled_dataset
 from contrail.schemas import MEASURES, ORIGIN_PREFIX
 from contrail.sources.tables import read_flights, read_table
 
@@ -98,6 +98,7 @@ def asof_origin_weather(spark: SparkSession, root: str) -> DataFrame:
         right_time="obs_time",
         payload=MEASURES,
         tolerance_seconds=TOLERANCE_SECONDS,
+        bucket_seconds=BUCKET_SECONDS,
     )
     return joined.select("flight_id", "airport", "probe_time", "obs_time", *MEASURES)
 

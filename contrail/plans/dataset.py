@@ -18,6 +18,9 @@ from contrail.schemas import DEST_PREFIX, FLIGHT_SOURCE_COLUMNS, LABELS, MEASURE
 from contrail.sources.tables import read_flights, read_table
 
 TOLERANCE_SECONDS = 3 * 3600
+# Width of the join buckets. Equal to the tolerance, an observation's interval
+# (at most twice the tolerance long) touches at most three buckets.
+BUCKET_SECONDS = 3 * 3600
 
 DATASET_COLUMNS = (
     ["flight_id"]
@@ -39,10 +42,10 @@ def labelled_from_observations(flights: DataFrame, observations: DataFrame, clip
     timed = flights.withColumns(schedule_columns())
     intervals = weather_intervals(observations)
     with_origin = join_intervals(
-        timed, intervals, "Origin", "dep_ts", "airport", {m: ORIGIN_PREFIX + m for m in MEASURES}
+        timed, intervals, "Origin", "dep_ts", "airport", {m: ORIGIN_PREFIX + m for m in MEASURES}, BUCKET_SECONDS
     )
     with_dest = join_intervals(
-        with_origin, intervals, "Dest", "arr_ts", "airport", {m: DEST_PREFIX + m for m in MEASURES}
+        with_origin, intervals, "Dest", "arr_ts", "airport", {m: DEST_PREFIX + m for m in MEASURES}, BUCKET_SECONDS
     )
     return with_dest.withColumns(label_columns(clip)).select(*DATASET_COLUMNS)
 
@@ -50,7 +53,7 @@ def labelled_from_observations(flights: DataFrame, observations: DataFrame, clip
 def weather_intervals(observations: DataFrame) -> DataFrame:
     """Each observation with the interval of probe times it is nearest to (within the tolerance)."""
     obs = conform_measures(observations, "")
-    return ownership_intervals(obs, "airport", "time", TOLERANCE_SECONDS, 3600).drop("time")
+    return ownership_intervals(obs, "airport", "time", TOLERANCE_SECONDS, BUCKET_SECONDS).drop("time")
 
 
 def build_labelled_dataset(spark: SparkSession, root: str) -> DataFrame:

@@ -25,10 +25,10 @@ def brute(probes, obs, tol):
     return out
 
 
-def run(spark, probes, obs, tol):
+def run(spark, probes, obs, tol, bucket=3600):
     left = spark.createDataFrame(probes, "pid long, key string, probe timestamp_ntz")
     right = spark.createDataFrame(obs, "key string, t timestamp_ntz, v double")
-    joined = asof_nearest(left, right, "key", "probe", "key", "t", ["v"], tolerance_seconds=tol)
+    joined = asof_nearest(left, right, "key", "probe", "key", "t", ["v"], tolerance_seconds=tol, bucket_seconds=bucket)
     rows = joined.collect()
     assert len(rows) == len(probes)
     return {r["pid"]: (None if r["t"] is None else (r["t"], r["v"])) for r in rows}
@@ -56,5 +56,5 @@ def test_random_against_brute_force_with_day_edges(spark):
                 obs.append((key, t, rng.random()))
     probes = [(i, rng.choice("ABCD"), BASE + dt.timedelta(minutes=rng.randint(-300, 97 * 60))) for i in range(400)]
     probes += [(1000 + i, "A", t + dt.timedelta(minutes=30)) for i, (_, t, _) in enumerate(obs[:20])]
-    for tol in (3 * 3600, None):
-        assert run(spark, probes, obs, tol) == brute(probes, obs, tol)
+    for tol, bucket in ((3 * 3600, 3600), (3 * 3600, 3 * 3600), (3 * 3600, 7 * 3600), (None, 86_400)):
+        assert run(spark, probes, obs, tol, bucket) == brute(probes, obs, tol)
