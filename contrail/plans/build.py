@@ -28,7 +28,9 @@ def labelled_flights(spark: SparkSession, root: str, *columns: str) -> DataFrame
 
 
 def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.dataset_summary(build_labelled_dataset(spark, root))
+    """Summary of the labelled dataset; it reads no weather column, so no weather is matched."""
+    cols = ("Reporting_Airline", "Origin", "Dest", "FlightDate")
+    return reports.dataset_summary(labelled_flights(spark, root, *cols))
 
 
 def weather_match_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +42,7 @@ def build_report_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def airport_disruption_rates(spark: SparkSession, root: str) -> DataFrame:
-    return reports.airport_disruption_rates(build_labelled_dataset(spark, root))
+    return reports.airport_disruption_rates(build_labelled_dataset(spark, root, ends=("origin",)))
 
 
 def carrier_disruption_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -67,7 +69,7 @@ def segment_errors(spark: SparkSession, root: str) -> DataFrame:
 
 def weather_disruption_profile(spark: SparkSession, root: str) -> DataFrame:
     """Cancellation and delay rates by time block, known origin weather and adverse weather."""
-    ds = build_labelled_dataset(spark, root).withColumns(feat.clock_columns())
+    ds = build_labelled_dataset(spark, root, ends=("origin",)).withColumns(feat.clock_columns())
     ds = ds.withColumn("time_block", time_block(F.col("dep_hour"), TRAINING))
     ds = ds.withColumn("weather_known", F.col(ORIGIN_PREFIX + "temperature_2m").isNotNull())
     ds = ds.withColumn(

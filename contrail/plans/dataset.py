@@ -37,17 +37,23 @@ def labelled_dataset(flights: DataFrame, weather: DataFrame, clip: bool = False)
     return labelled_from_observations(flights, current_observations(weather), clip)
 
 
-def labelled_from_observations(flights: DataFrame, observations: DataFrame, clip: bool = False) -> DataFrame:
-    """As ``labelled_dataset``, from weather already reduced to one row per airport and hour."""
-    timed = flights.withColumns(schedule_columns())
+def labelled_from_observations(
+    flights: DataFrame, observations: DataFrame, clip: bool = False, ends: tuple[str, ...] = ("origin", "dest")
+) -> DataFrame:
+    """As ``labelled_dataset``, from weather already reduced to one row per airport and hour.
+
+    ``ends`` limits the weather match to the ends a report reads. The match
+    keeps exactly one row per flight, so leaving an end out changes no other
+    column; it only saves its join.
+    """
+    df = flights.withColumns(schedule_columns())
     intervals = weather_intervals(observations)
-    with_origin = join_intervals(
-        timed, intervals, "Origin", "dep_ts", "airport", {m: ORIGIN_PREFIX + m for m in MEASURES}, BUCKET_SECONDS
-    )
-    with_dest = join_intervals(
-        with_origin, intervals, "Dest", "arr_ts", "airport", {m: DEST_PREFIX + m for m in MEASURES}, BUCKET_SECONDS
-    )
-    return with_dest.withColumns(label_columns(clip)).select(*DATASET_COLUMNS)
+    columns = ["flight_id", *FLIGHT_SOURCE_COLUMNS, "archive"]
+    for end, key, probe, prefix in (("origin", "Origin", "dep_ts", ORIGIN_PREFIX), ("dest", "Dest", "arr_ts", DEST_PREFIX)):
+        if end in ends:
+            df = join_intervals(df, intervals, key, probe, "airport", {m: prefix + m for m in MEASURES}, BUCKET_SECONDS)
+            columns += [prefix + m for m in MEASURES]
+    return df.withColumns(label_columns(clip)).select(*columns, *LABELS)
 
 
 def weather_intervals(observations: DataFrame) -> DataFrame:
@@ -56,6 +62,7 @@ def weather_intervals(observations: DataFrame) -> DataFrame:
     return ownership_intervals(obs, "airport", "time", TOLERANCE_SECONDS, BUCKET_SECONDS).drop("time")
 
 
-def build_labelled_dataset(spark: SparkSession, root: str) -> DataFrame:
+def build_labelled_dataset(spark: SparkSession, root: str, ends: tuple[str, ...] = ("origin", "dest")) -> DataFrame:
     """The 75-column labelled dataset over the landed flights and weather under ``root``."""
-    return labelled_dataset(read_flights(spark, root), read_table(spark, root, "weather"))
+    observations = current_observations(read_table(spark, root, "weather"))
+    return labelled_from_observations(read_flights(spark, root), observations, ends=ends)

@@ -34,13 +34,16 @@ def read_weather_store(spark: SparkSession, store: str) -> DataFrame:
 
 def merge_weather(spark: SparkSession, pulls: DataFrame, store: str) -> None:
     """Upsert one batch of landed weather pulls into ``store``."""
-    batch = current_observations(pulls).withColumn("obs_month", _month())
-    months = [r[0] for r in batch.select("obs_month").distinct().collect()]
+    months = [r[0] for r in pulls.select(_month().alias("m")).distinct().collect()]
     if not months:
         return
+    batch = current_observations(pulls)
     existing = read_weather_store(spark, store).filter(F.col("obs_month").isin(months))
     merged = current_observations(existing.select(*STORE_COLUMNS).unionByName(batch.select(*STORE_COLUMNS)))
-    merged = cut_lineage(merged.withColumn("obs_month", _month()))
+    merged = merged.withColumn("obs_month", _month())
+    if existing.limit(1).count() > 0:
+        # The store's months are read and overwritten by the same write: materialise first.
+        merged = cut_lineage(merged)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
