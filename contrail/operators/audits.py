@@ -41,6 +41,7 @@ def airport_flight_counts(flights: DataFrame) -> DataFrame:
 
 
 def manifest_for_year(manifest: DataFrame, year: int) -> DataFrame:
+    """The manifest's (airport, status) rows for ``year``, size-checked for broadcast."""
     m = manifest.filter(F.col("year") == year).select(
         F.col("airport").alias("_m_airport"), F.col("status").alias("_status")
     ).dropDuplicates(["_m_airport"])

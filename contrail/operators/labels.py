@@ -25,6 +25,7 @@ def label_columns(clip: bool = False) -> dict:
 
 
 def derive_labels(flights: DataFrame, clip: bool = False) -> DataFrame:
+    """Add the three labels."""
     return flights.withColumns(label_columns(clip))
 
 

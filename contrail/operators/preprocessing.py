@@ -64,6 +64,7 @@ def fit_scaler(train: DataFrame, cols: list[str]) -> dict[str, tuple[float, floa
 
 
 def scale(df: DataFrame, stats: dict[str, tuple[float, float]]) -> DataFrame:
+    """Standardise columns with fitted (mean, std)."""
     return df.withColumns({c: (F.col(c) - F.lit(m)) / F.lit(s) for c, (m, s) in stats.items()})
 
 

@@ -198,4 +198,5 @@ def segment_errors(scored: DataFrame) -> DataFrame:
 
 
 def departure_delay_segments(labelled: DataFrame) -> DataFrame:
+    """Segment errors of departure delay as a predictor of arrival delay."""
     return segment_errors(_delay_pairs(labelled))

@@ -23,4 +23,5 @@ def schedule_columns() -> dict:
 
 
 def scheduled_timestamps(flights: DataFrame) -> DataFrame:
+    """Add ``dep_ts`` and ``arr_ts``."""
     return flights.withColumns(schedule_columns())

@@ -34,36 +34,44 @@ def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_match_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of labelled flights with a known temperature at the origin and at the destination."""
     return reports.weather_match_rate(build_labelled_dataset(spark, root))
 
 
 def build_report_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per source Month: flights, cancellations, delays, their shares and the weather match shares."""
     return reports.report_by_month(build_labelled_dataset(spark, root))
 
 
 def airport_disruption_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per origin airport and month: flights, cancellation and delay rates, known origin weather share."""
     return reports.airport_disruption_rates(build_labelled_dataset(spark, root, ends=("origin",)))
 
 
 def carrier_disruption_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per carrier and month: flights, cancellation and delay rates, mean arrival delay, carrier name."""
     flights = labelled_flights(spark, root, "Reporting_Airline", "Month")
     return reports.carrier_disruption_rates(flights, read_table(spark, root, "carriers"))
 
 
 def cohort_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Label rates per model population: cancellations over all flights, delays over operated flights."""
     return reports.cohort_rates(labelled_flights(spark, root))
 
 
 def approx_dataset_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Route and flight-number variety and the 95th percentile of arrival delay, from sketches."""
     cols = ("Origin", "Dest", "Reporting_Airline", "Flight_Number_Reporting_Airline")
     return reports.approx_summary(labelled_flights(spark, root, *cols))
 
 
 def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """How well departure delay predicts arrival delay on operated flights: MAE, RMSE, R squared."""
     return reports.departure_delay_metrics(labelled_flights(spark, root, "DepDelay"))
 
 
 def segment_errors(spark: SparkSession, root: str) -> DataFrame:
+    """MAE of departure delay as a predictor, for late (> 0 min) and not-late arrivals."""
     return reports.departure_delay_segments(labelled_flights(spark, root, "DepDelay"))
 
 
@@ -81,6 +89,7 @@ def weather_disruption_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scheduled_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Scheduled departure and arrival instants of each flight (null when a part is invalid)."""
     flights = read_flights(spark, root, "FlightDate", "CRSDepTime", "CRSArrTime")
     return flights.withColumns(schedule_columns()).select("flight_id", "dep_ts", "arr_ts")
 
@@ -106,27 +115,32 @@ def asof_origin_weather(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_weather_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Current weather observations in the dataset layout, prefixed for the origin end."""
     obs = current_observations(read_table(spark, root, "weather"))
     return conform_measures(obs, ORIGIN_PREFIX)
 
 
 def derive_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The three training labels of each flight."""
     return labelled_flights(spark, root).select(
         "flight_id", "target_cancelled", "target_delayed", "target_delay_minutes"
     )
 
 
 def operated_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Flights that operated (not cancelled), with their delay labels."""
     return operated(labelled_flights(spark, root)).select("flight_id", "target_delayed", "target_delay_minutes")
 
 
 def clock_features(spark: SparkSession, root: str) -> DataFrame:
+    """Departure hour and minute and arrival hour from the HHMM schedule clocks."""
     return read_flights(spark, root, "CRSDepTime", "CRSArrTime").withColumns(feat.clock_columns()).select(
         "flight_id", "dep_hour", "dep_minute", "arr_hour"
     )
 
 
 def calendar_features(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar parts per flight: from the source columns (training) and from the date (scoring)."""
     flights = read_flights(spark, root, "Month", "Quarter", "DayofMonth", "DayOfWeek", "FlightDate")
     return flights.withColumns(feat.calendar_columns()).select(
         "flight_id", "Month", "Quarter", "DayofMonth", "DayOfWeek", "is_weekend",
@@ -135,6 +149,7 @@ def calendar_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def time_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Part of the day of each departure, under the training and the serving definitions."""
     df = read_flights(spark, root, "CRSDepTime", "CRSArrTime").withColumns(feat.clock_columns())
     return df.select(
         "flight_id",
@@ -153,6 +168,7 @@ def weather_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flag_holidays(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each flight departs within a day of a holiday, per calendar."""
     flagged = feat.flag_holidays(read_flights(spark, root, "FlightDate"), read_table(spark, root, "holidays"))
     return flagged.select("flight_id", "is_holiday", "is_holiday_serving")
 
@@ -163,4 +179,5 @@ def training_feature_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values per training feature and in total."""
     return feat.null_profile(training_feature_table(spark, root))

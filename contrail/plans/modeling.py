@@ -59,20 +59,24 @@ def split_flights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
+    """The shared 80/20 train/test split per flight, stratified on cancellation."""
     return split_flights(spark, root).select("flight_id", "split")
 
 
 def temporal_split(spark: SparkSession, root: str) -> DataFrame:
+    """Train (January-October), validation (November) and test (December) by flight date."""
     return sampling.temporal_split(read_flights(spark, root, "FlightDate")).select("flight_id", "split")
 
 
 def assign_flight_sequence(spark: SparkSession, root: str) -> DataFrame:
+    """Row numbers 1..N by flight date (unparseable last), then flight id."""
     return sampling.sequence_numbers(read_flights(spark, root, "FlightDate")).select(
         "flight_id", "seq"
     )
 
 
 def task_train_rows(spark: SparkSession, root: str, task: str) -> DataFrame:
+    """A task's population among the training rows."""
     t = TASKS[task]
     return t.population(split_flights(spark, root)).filter(F.col("split") == "train")
 
@@ -86,6 +90,7 @@ def subsample_rows(spark: SparkSession, root: str, task: str = "cancelled", n: i
 
 
 def stratified_folds(spark: SparkSession, root: str, task: str = "cancelled", k: int = CV_FOLDS) -> DataFrame:
+    """Ten cross-validation folds over a task's training rows, balanced within each stratum."""
     t = TASKS[task]
     rows = task_train_rows(spark, root, task)
     return sampling.stratified_folds(rows, t.stratum(), k).select("flight_id", "fold")
@@ -133,6 +138,7 @@ def class_weight_rows(train: DataFrame) -> DataFrame:
 
 
 def class_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Positive-class weight of each classifier from its training rows."""
     return class_weight_rows(split_flights(spark, root).filter(F.col("split") == "train"))
 
 
@@ -144,20 +150,24 @@ def training_set(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_rows(df: DataFrame) -> DataFrame:
+    """Rows of the training split."""
     return df.filter(F.col("split") == "train")
 
 
 def impute_median(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric features with nulls filled by training medians."""
     ts = training_set(spark, root)
     medians = prep.fit_medians(train_rows(ts), NUMERIC_FEATURES)
     return prep.impute(ts, medians).select("flight_id", "split", *NUMERIC_FEATURES)
 
 
 def approx_feature_medians(spark: SparkSession, root: str) -> DataFrame:
+    """Per numeric feature: exact count and an approximate training median (rank error 1e-4)."""
     return prep.approx_medians(train_rows(training_set(spark, root)), NUMERIC_FEATURES)
 
 
 def standard_scale(spark: SparkSession, root: str) -> DataFrame:
+    """Imputed numeric features standardised with training mean and population std."""
     ts = training_set(spark, root)
     imputed = prep.impute(ts, prep.fit_medians(train_rows(ts), NUMERIC_FEATURES))
     stats = prep.fit_scaler(train_rows(imputed), NUMERIC_FEATURES)
@@ -165,12 +175,14 @@ def standard_scale(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ordinal_encode(spark: SparkSession, root: str) -> DataFrame:
+    """Categorical features as positions among the sorted training values (-1 when unseen)."""
     ts = training_set(spark, root)
     mapping = prep.fit_ordinal(train_rows(ts), CATEGORICAL_FEATURES)
     return prep.ordinal_encode(ts, mapping, CATEGORICAL_FEATURES).select("flight_id", "split", *CATEGORICAL_FEATURES)
 
 
 def target_encoders() -> dict[str, tuple[Column, Column]]:
+    """The three target encoders: (population filter, target) per name."""
     return {
         "cancel": (F.lit(True), F.col("target_cancelled").cast("double")),
         "delay": (F.col("target_cancelled") == 0, F.col("target_delayed").cast("double")),
@@ -179,6 +191,7 @@ def target_encoders() -> dict[str, tuple[Column, Column]]:
 
 
 def target_encode(spark: SparkSession, root: str) -> DataFrame:
+    """Categorical features encoded by smoothed training means of each task target."""
     ts = training_set(spark, root)
     train = train_rows(ts)
     targets = target_encoders()
@@ -211,11 +224,13 @@ class Preprocessor:
 
 
 def assembled_features(spark: SparkSession, root: str) -> DataFrame:
+    """Training set rows with the 61-value model input in the saved order."""
     ts = training_set(spark, root)
     return Preprocessor.fit(train_rows(ts)).transform(ts)
 
 
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
+    """Each flight's model input vector (array of 61 doubles) with its split."""
     return assembled_features(spark, root).select("flight_id", "split", "features")
 
 

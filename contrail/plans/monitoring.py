@@ -22,8 +22,8 @@ def logged_scores(spark: SparkSession, root: str) -> DataFrame:
 def scores_with_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Each logged score with its flight's Month and labels; a flight scored twice counts twice.
 
-    The flights side is deduplicated by flight_id, so its aggregate output is
-    already hash-partitioned on the join key.
+    The flights side is deduplicated over just the five columns it needs, so
+    the deduplicating shuffle stays narrow.
     """
     flights = read_flights(spark, root, "Month", "Cancelled", "ArrDel15", "ArrDelay").withColumns(label_columns()).select(
         "flight_id", "Month", "target_cancelled", "target_delayed"
@@ -32,11 +32,13 @@ def scores_with_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    """Exact ROC area of logged cancellation scores against actual cancellations."""
     scored = scores_with_outcomes(spark, root)
     return metrics.roc_auc(scored, "target_cancelled", "cancel_probability")
 
 
 def classification_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per-class precision, recall, F1, support, accuracy and averages of logged delay scores."""
     scored = scores_with_outcomes(spark, root).filter(F.col("delay_probability").isNotNull())
     scored = scored.withColumn("_pred", (F.col("delay_probability") > 0.5).cast("int"))
     return metrics.classification_report(scored, "target_delayed", "_pred")
@@ -77,6 +79,7 @@ def logged_score_auc(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_calibration_bins(spark: SparkSession, root: str) -> DataFrame:
+    """Observed delay rate against mean logged delay probability in ten bins."""
     scored = scores_with_outcomes(spark, root).filter(
         F.col("delay_probability").isNotNull() & (F.col("target_cancelled") == 0)
     )
@@ -84,19 +87,23 @@ def score_calibration_bins(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_factors(spark: SparkSession, root: str) -> DataFrame:
+    """The eight largest signed contributions of each logged score."""
     return factors.top_factor_rows(logged_scores(spark, root))
 
 
 def label_factors(spark: SparkSession, root: str, names: dict[str, str] | None = None) -> DataFrame:
+    """Top factors with readable display names (an optional name map wins)."""
     rows = top_factors(spark, root)
     return rows.select("score_id", "rank", "feature", factors.display_name(F.col("feature"), names).alias("display_name"))
 
 
 def global_importance(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty features with the largest mean absolute contribution."""
     return factors.global_importance(logged_scores(spark, root))
 
 
 def risk_badges(spark: SparkSession, root: str) -> DataFrame:
+    """Traffic-light badge of each logged score."""
     scores = logged_scores(spark, root)
     badge, color = narratives.risk_badge(F.col("cancel_probability"), F.col("delay_probability"))
     return scores.select("score_id", badge.alias("badge"), color.alias("color"))
@@ -132,6 +139,7 @@ def _narrated(spark: SparkSession, root: str) -> DataFrame:
 
 
 def risk_narratives(spark: SparkSession, root: str) -> DataFrame:
+    """Templated risk narrative per logged score, with weather notes from both ends."""
     return _narrated(spark, root).filter("_known").select(
         "score_id", "cancel_level", "delay_level", "weather_notes", "narrative"
     )

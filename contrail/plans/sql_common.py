@@ -9,6 +9,7 @@ from contrail.schemas import FLIGHT_SOURCE_COLUMNS, MEASURES
 
 
 def iso_date_sql(col: str) -> str:
+    """A strict yyyy-mm-dd date, else null."""
     return (
         f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
         f"THEN CAST(try_strptime({col}, '%Y-%m-%d') AS DATE) END"
@@ -16,10 +17,12 @@ def iso_date_sql(col: str) -> str:
 
 
 def hhmm_sql(col: str) -> str:
+    """A one-to-four digit clock as an integer, else null."""
     return f"CASE WHEN regexp_full_match(trim(CAST({col} AS VARCHAR)), '[0-9]{{1,4}}') THEN CAST(trim(CAST({col} AS VARCHAR)) AS INTEGER) END"
 
 
 def clock_minutes_sql(col: str) -> str:
+    """Minutes after midnight of a valid clock (2400 is 1440), else null."""
     v = hhmm_sql(col)
     return (
         f"CASE WHEN ({v}) = 2400 OR (({v}) // 100 <= 23 AND ({v}) % 100 <= 59) "
@@ -33,6 +36,7 @@ def clip_sql(expr: str, low: int, high: int) -> str:
 
 
 def nan_null_sql(col: str) -> str:
+    """NaN as null."""
     return f"CASE WHEN isnan({col}) THEN NULL ELSE {col} END"
 
 
@@ -60,6 +64,7 @@ obs AS (
 
 
 def nearest_cte(name: str, key: str, probe: str) -> str:
+    """Nearest observation within 3 h per flight, by brute force."""
     return f"""
 {name} AS (
   SELECT f.flight_id, o.time AS obs_time, {", ".join("o." + m for m in MEASURES)},

@@ -24,6 +24,7 @@ REGRESSOR_PARAMS = models.TreeParams(maxIter=20, maxDepth=3, stepSize=0.05, subs
 
 
 def default_params(task: str) -> models.TreeParams:
+    """Boosting parameters of a task."""
     return REGRESSOR_PARAMS if task in ("minutes", "log_minutes") else CLASSIFIER_PARAMS
 PROBABILITY_PLACES = 4
 
@@ -37,6 +38,7 @@ def prepared_vectors(spark: SparkSession, root: str) -> tuple[DataFrame, Preproc
 
 
 def positive_weight(train: DataFrame, label: str) -> float:
+    """negatives / max(positives, 1) over the given rows."""
     row = train.agg(F.count_if(F.col(label) == 0).alias("neg"), F.count_if(F.col(label) == 1).alias("pos")).first()
     return row["neg"] / max(row["pos"], 1)
 
@@ -54,6 +56,7 @@ def fit_task(vec: DataFrame, task: str, params: models.TreeParams | None = None)
 
 
 def bundle_of(pre: Preprocessor, fitted: dict) -> Bundle:
+    """A bundle holding the fitted preprocessing and models."""
     meta = {}
     for task in fitted:
         if task in ("cancelled", "delayed"):
@@ -89,6 +92,7 @@ def _train_and_test(spark: SparkSession, root: str, task: str) -> tuple[DataFram
 
 
 def train_cancellation_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the class-weighted cancellation classifier and score the test flights."""
     test, model, _ = _train_and_test(spark, root, "cancelled")
     scored = models.positive_probability(model, test, "_p")
     return scored.select(
@@ -97,6 +101,7 @@ def train_cancellation_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_delay_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the class-weighted 15-minute delay classifier on operated flights and score operated test flights."""
     test, model, _ = _train_and_test(spark, root, "delayed")
     scored = models.positive_probability(model, test, "_p")
     return scored.select(
@@ -105,12 +110,14 @@ def train_delay_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_minutes_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the signed delay-minutes regression on operated flights and predict operated test flights."""
     test, model, _ = _train_and_test(spark, root, "minutes")
     scored = models.regression_prediction(model, test, "predicted_minutes")
     return scored.select("flight_id", F.col("target_delay_minutes").alias("label"), "predicted_minutes")
 
 
 def train_log_minutes_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit log(1 + clipped minutes) and predict minutes back through exp(x) - 1."""
     test, model, _ = _train_and_test(spark, root, "log_minutes")
     scored = models.regression_prediction(model, test, "_log_pred")
     return scored.select(

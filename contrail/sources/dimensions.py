@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def dimension_rows(airports: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Airports and carriers as (kind, code, lat, lon, tz, dot_id, name)."""
     a = airports.select(
         F.lit("airport").alias("kind"), F.col("iata").alias("code"), "lat", "lon", "tz",
         F.lit(None).cast("bigint").alias("dot_id"), F.col("city").alias("name"),

@@ -8,6 +8,7 @@ from contrail.schemas import TABLE_SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of a landed table under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -29,6 +29,7 @@ def _month(col: str = "time"):
 
 
 def read_weather_store(spark: SparkSession, store: str) -> DataFrame:
+    """The weather store with its month partition column."""
     return read_parquet_or_empty(spark, store, STORE)
 
 
@@ -53,4 +54,5 @@ def merge_weather(spark: SparkSession, pulls: DataFrame, store: str) -> None:
 
 
 def weather_store_rows(spark: SparkSession, store: str) -> DataFrame:
+    """The weather store rows."""
     return read_weather_store(spark, store).select(*STORE_COLUMNS)

@@ -70,4 +70,5 @@ def enrich_flight_stream(
 
 
 def read_enriched(spark: SparkSession, table: str) -> DataFrame:
+    """The labelled rows written by the stream."""
     return spark.read.parquet(table).drop("batch_id").select(*DATASET_COLUMNS)

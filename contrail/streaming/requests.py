@@ -58,6 +58,7 @@ def validate_request_stream(
 
 
 def read_validated(spark: SparkSession, out: str) -> DataFrame:
+    """Accepted and quarantined requests written by the stream."""
     accepted = spark.read.parquet(f"{out}/accepted").drop("batch_id")
     rejected = spark.read.parquet(f"{out}/quarantine").drop("batch_id")
     return accepted.unionByName(rejected)
@@ -93,4 +94,5 @@ def score_request_stream(
 
 
 def read_scored(spark: SparkSession, out: str) -> DataFrame:
+    """Scored requests written by the stream."""
     return spark.read.parquet(f"{out}/results").drop("batch_id")
