@@ -95,3 +95,48 @@ def test_target_encoding_weight(spark):
     assert a == pytest.approx(0.5 * 0.5 + 0.5 * prior)
     out = prep.target_encode(spark.createDataFrame([("z",), (None,)], "c string"), enc, ["c"], ["t"], {"t": prior})
     assert [r["c_te_t"] for r in out.collect()] == [pytest.approx(prior)] * 2
+
+
+def test_serving_arrival_hour(spark):
+    from contrail.functions.weather import SERVING, TRAINING
+    from contrail.plans.scoring import arrival_hour
+
+    df = spark.createDataFrame([(22, 0, 120), (9, 1130, 150)], "dep_hour int, arr_hhmm int, elapsed_minutes int")
+    got = df.select(arrival_hour(F.col("dep_hour"), SERVING), arrival_hour(F.col("dep_hour"), TRAINING)).collect()
+    assert [tuple(r) for r in got] == [(24, 0), (11, 11)]
+
+
+def test_weather_flags_by_profile(spark):
+    from contrail.operators.features import weather_features
+
+    df = spark.createDataFrame(
+        [(85.0, 10000.0, 0.2, None, 49.0), (None, None, None, None, 50.0), (90.0, 20000.0, 0.0, 0.0, 95.0)],
+        "cloud_cover_low double, visibility double, rain double, snowfall double, weather_code double",
+    ).withColumn("temperature_2m", F.lit(None).cast("double")).withColumn("dew_point_2m", F.lit(None).cast("double"))
+    got = weather_features(df).select(
+        "low_ceiling", "low_vis", "total_precip", "low_ceiling_serving", "low_vis_serving", "total_precip_serving",
+        "adverse_wx", "tstorm",
+    ).collect()
+    assert [tuple(r) for r in got] == [
+        (0, 1, None, 1, 0, 0.2, 0, 0),
+        (0, 0, None, 0, 0, 0.0, 1, 0),
+        (1, 0, 0.0, 1, 0, 0.0, 1, 1),
+    ]
+
+
+def test_holiday_windows(spark):
+    import datetime as dt
+
+    from contrail.operators.features import flag_holidays
+
+    cal = spark.createDataFrame(
+        [(dt.date(2024, 6, 19), "training"), (dt.date(2024, 11, 28), "training"), (dt.date(2024, 11, 29), "training"),
+         (dt.date(2024, 11, 28), "serving")],
+        "holiday date, profile string",
+    )
+    flights = spark.createDataFrame(
+        [(1, "2024-06-19"), (2, "2024-11-28"), (3, "2024-11-30"), (4, "2024-07-01"), (5, None)],
+        "flight_id long, FlightDate string",
+    )
+    got = sorted(tuple(r) for r in flag_holidays(flights, cal).select("flight_id", "is_holiday", "is_holiday_serving").collect())
+    assert got == [(1, 1, 0), (2, 1, 1), (3, 1, 0), (4, 0, 0), (5, 0, 0)]
