@@ -34,21 +34,19 @@ def _neighbours_bounded(obs: DataFrame, key: str, reach: int) -> DataFrame:
     """Add ``_prev``/``_next`` (epoch seconds) within ``reach`` seconds, using day windows."""
     span = max(DAY, 2 * reach)
     home = F.floor(F.col("_t") / span)
+    # Each observation's home day, plus halo copies for observations close to a day edge.
     rows = obs.select(
         "*",
         F.inline(
-            F.filter(
-                F.array(
-                    F.struct(home.alias("part"), F.lit(True).alias("own"), F.lit(True).alias("keep")),
-                    F.struct((home - 1).alias("part"), F.lit(False).alias("own"),
-                             (F.col("_t") - home * span <= reach).alias("keep")),
-                    F.struct((home + 1).alias("part"), F.lit(False).alias("own"),
-                             ((home + 1) * span - F.col("_t") <= reach).alias("keep")),
-                ),
-                lambda s: s["keep"],
+            F.array(
+                F.struct(home.alias("_part"), F.lit(True).alias("_own"), F.lit(True).alias("_keep")),
+                F.struct((home - 1).alias("_part"), F.lit(False).alias("_own"),
+                         (F.col("_t") - home * span <= reach).alias("_keep")),
+                F.struct((home + 1).alias("_part"), F.lit(False).alias("_own"),
+                         ((home + 1) * span - F.col("_t") <= reach).alias("_keep")),
             )
         ),
-    ).withColumnsRenamed({"part": "_part", "own": "_own", "keep": "_keep"})
+    ).filter(F.col("_keep"))
     w = Window.partitionBy(key, "_part").orderBy("_t")
     return (
         rows.select("*", F.lag("_t").over(w).alias("_prev"), F.lead("_t").over(w).alias("_next"))
