@@ -10,6 +10,7 @@ makes a restart resume after the last committed batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +19,6 @@ from contrail.operators import requests as req
 from contrail.operators.bundle import Bundle
 from contrail.plans.scoring import score_requests
 from contrail.schemas import REQUESTS
-from contrail.streaming.enrich import stored_keys
 
 
 def _run(spark: SparkSession, landing: str, checkpoint: str, write_batch, files_per_batch: int) -> StreamingQuery:
@@ -34,11 +34,30 @@ def _run(spark: SparkSession, landing: str, checkpoint: str, write_batch, files_
 
 
 def _new_requests(spark: SparkSession, batch: DataFrame, out: str, batch_id: int) -> DataFrame:
-    rows = batch.dropDuplicates(["request_id"])
-    seen = stored_keys(spark, f"{out}/seen", "request_id", batch_id)
+    """Requests of the batch not seen before; their ids are recorded by day of receipt.
+
+    A repeated delivery is an exact copy, so it shares ``received_at`` and its
+    day: earlier batches are read only for the days the batch touches.
+    """
+    rows = batch.dropDuplicates(["request_id"]).withColumn("received_day", F.to_date("received_at"))
+    days = [r[0] for r in rows.select("received_day").distinct().collect()]
+    seen = read_seen(spark, out, batch_id, days)
     fresh = rows.join(seen, "request_id", "left_anti")
-    fresh.select("request_id").write.mode("overwrite").parquet(f"{out}/seen/batch_id={batch_id}")
-    return fresh
+    fresh.select("request_id", "received_day").write.mode("overwrite").partitionBy("received_day").parquet(
+        f"{out}/seen/batch_id={batch_id}"
+    )
+    return fresh.drop("received_day")
+
+
+def read_seen(spark: SparkSession, out: str, before_batch: int, days: list) -> DataFrame:
+    """Request ids stored by earlier batches on the given days of receipt."""
+    try:
+        seen = spark.read.parquet(f"{out}/seen")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], "request_id bigint")
+    return seen.filter((F.col("batch_id") < before_batch) & F.col("received_day").isin(days)).select("request_id")
 
 
 def validate_request_stream(
