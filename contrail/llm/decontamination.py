@@ -85,7 +85,7 @@ def _spans(at: np.ndarray, which: np.ndarray, tests: TestSuffixes) -> np.ndarray
     new = np.ones(len(at), bool)
     new[1:] = (item[1:] != item[:-1]) | (shift[1:] != shift[:-1]) | (at[1:] != at[:-1] + 1)
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(at)) - 1
+    last = np.append(first, len(at))[1:] - 1
     return np.column_stack([at[first], item[first], at[last] + length[last] - at[first]])
 
 

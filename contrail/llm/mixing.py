@@ -98,7 +98,7 @@ def plan_mixture(sized: DataFrame, budget: int | None = None, max_repeats: float
     sums = shares.agg(F.sum(_weight(exponent)).alias("total"), F.min(_weight(exponent) / F.col("share")).alias("least"))
     weighted = shares.join(F.broadcast(sums)).withColumn("weight", _weight(exponent) / F.col("total"))
     per_pass = F.lit(budget) / F.col("all_tokens") if budget is not None else F.col("total") / F.col("least")
-    quotas = weighted.withColumn("passes", F.round(F.col("weight") / F.col("share") * per_pass, 9))
+    quotas = weighted.withColumn("passes", F.round(F.col("weight") / F.col("share") * per_pass, 6))
     quotas = quotas.withColumn("whole_passes", F.floor("passes")).withColumn("rest", F.floor((F.col("passes") - F.col("whole_passes")) * F.col("tokens")))
     quotas = written(quotas.select("source", "share", "weight", "passes", "whole_passes", "rest"), "mixing_quotas")
     cuts = _cut_last_pass(sized, blocks, quotas)
