@@ -5,11 +5,11 @@ Two fingerprints within ``max_bits`` differing bits must, for any split of the
 within the threshold of at least one part (a threshold of -1 skips the part).
 Correlated bits share a part, so the other parts stay selective, and dynamic
 programming picks the thresholds with the fewest estimated candidates. The
-probe keeps the fingerprints that meet another one in some part. Those are
-verified exactly: each is written to every value within half the distance, and
-two fingerprints link when they meet at one value. At most 65 fingerprints can
-meet there for two bits, so a large group of near copies gives rows in
-proportion to its size, never all of its pairs.
+probe groups the fingerprints that meet in some part. Small groups are verified
+pair by pair. In large ones each fingerprint is written to every value within
+half the distance, and two link when they meet at one value. At most 65 can meet
+there for two bits, so a large group of near copies gives rows in proportion to
+its size, never all of its pairs.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ BITS = 64
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
+#: Fingerprints that meet in one part and are still compared pair by pair.
+SMALL_GROUP = 32
 
 
 def text_fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -145,8 +147,8 @@ def _values_near(bits: list[int], distance: int) -> Column:
     return F.explode(F.transform(F.array(*flips), lambda flip: F.col("fingerprint").bitwiseXOR(flip)))
 
 
-def _candidates(distinct: DataFrame, max_bits: int) -> DataFrame:
-    """The fingerprints that meet another one in at least one part."""
+def _probes(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """``part, value, fingerprint, n``: fingerprints that meet others in a part, with the number that meet there."""
     n, joint = _bit_statistics(distinct)
     probes = None
     for k, (part, threshold) in enumerate(plan_parts(n, joint, max_bits)):
@@ -154,19 +156,34 @@ def _candidates(distinct: DataFrame, max_bits: int) -> DataFrame:
         of_part = F.col("value").bitwiseAND(F.lit(_mask(part)))
         near = near.select("fingerprint", F.lit(k).alias("part"), of_part.alias("value"))
         probes = near if probes is None else probes.unionByName(near)
-    met = probes.groupBy("part", "value").agg(F.min("fingerprint").alias("least"), F.max("fingerprint").alias("most"))
-    return probes.join(met.filter("least < most"), ["part", "value"]).select("fingerprint").distinct()
+    met = probes.groupBy("part", "value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return written(probes.join(met, ["part", "value"]), "fingerprint_probes")
+
+
+def _pairs(probes: DataFrame, max_bits: int) -> DataFrame:
+    """Links inside small groups, pair by pair."""
+    groups = probes.groupBy("part", "value").agg(F.collect_set("fingerprint").alias("members"))
+    near = groups.select("members", F.explode("members").alias("a"))
+    linked = F.filter("members", lambda b: (b > F.col("a")) & (F.bit_count(b.bitwiseXOR(F.col("a"))) <= max_bits))
+    return near.select("a", F.explode(linked).alias("b"))
+
+
+def _meetings(fingerprints: DataFrame, max_bits: int) -> DataFrame:
+    """Links inside large groups, through the values halfway between fingerprints."""
+    everywhere, inner = list(range(BITS)), max_bits // 2
+    near = fingerprints.select("fingerprint", _values_near(everywhere, max_bits - inner).alias("value"))
+    close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("value"))) <= inner
+    anchor = F.min(F.when(close, F.col("fingerprint"))).over(Window.partitionBy("value"))
+    return near.select(F.col("fingerprint").alias("a"), anchor.alias("b")).filter("a != b")
 
 
 def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Pairs ``(a, b)`` that connect exactly the fingerprints that chains of ``max_bits`` or fewer differing bits connect."""
     if not 0 <= max_bits <= 4:
         raise ValueError("max_bits must lie between 0 and 4")
-    everywhere, inner = list(range(BITS)), max_bits // 2
-    near = _candidates(distinct, max_bits).select("fingerprint", _values_near(everywhere, max_bits - inner).alias("value"))
-    close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("value"))) <= inner
-    anchor = F.min(F.when(close, F.col("fingerprint"))).over(Window.partitionBy("value"))
-    return near.select(F.col("fingerprint").alias("a"), anchor.alias("b")).filter("a != b").distinct()
+    probes = _probes(distinct, max_bits)
+    crowded = probes.filter(F.col("n") > SMALL_GROUP).select("fingerprint").distinct()
+    return _pairs(probes.filter(F.col("n") <= SMALL_GROUP), max_bits).unionByName(_meetings(crowded, max_bits)).distinct()
 
 
 def group_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
 from contrail.llm import simhash
@@ -42,7 +43,9 @@ def test_groups_equal_all_pairs(docs):
     assert all(r.component_id == expected[r.doc_id] for r in rows if r.doc_id is not None)
 
 
-def test_links_of_clustered_fingerprints(spark):
+@pytest.mark.parametrize("small_group", [2, 32])
+def test_links_of_clustered_fingerprints(spark, small_group, monkeypatch):
+    monkeypatch.setattr(simhash, "SMALL_GROUP", small_group)
     rng = random.Random(4)
     centres = [rng.getrandbits(64) for _ in range(30)]
     values = {c ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 5))) for c in centres for _ in range(12)}
