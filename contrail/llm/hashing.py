@@ -10,7 +10,7 @@ from functools import cache
 
 import numpy as np
 
-_BYTE_BASE, _WORD_BASE, _OTHER_BASE = 0x9E3779B97F4A7C15, 0xD1B54A32D192ED03, 0xAEF17502108EF2D9
+_BYTE_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xD1B54A32D192ED03
 _BYTE_VALUES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 
@@ -57,13 +57,9 @@ class TextWords:
         at = np.arange(max(0, len(self.text) - length + 1))
         return at[self.text[at] == self.text[at + length - 1]]
 
-    def window_hashes(self, at: np.ndarray, length: int) -> np.ndarray:
-        """A hash of each run of ``length`` words."""
-        return run_hashes(self.hashes, at, at + length, _WORD_BASE)
-
-    def window_checks(self, at: np.ndarray, length: int) -> np.ndarray:
-        """A second, independent hash of each run."""
-        return run_hashes(self.hashes, at, at + length, _OTHER_BASE)
+    def run_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A hash of each run of words."""
+        return run_hashes(self.hashes, starts, ends, _WORD_BASE)
 
 
 def slices(texts: list[bytes | None], most_bytes: int = 2 << 20):

@@ -1,16 +1,17 @@
 """Long passages that documents share, found in the corpus's De Bruijn graph of words.
 
 Every window of words is an edge of the graph. An edge is repeated if another
-document has it too, and its source is its place in the document with the
-smallest id. Where consecutive edges of a document lead to consecutive places
-of one source, the path does not branch, and it is compacted to one span with
-the coordinates of both ends.
-
-Most edges occur once. A first pass therefore counts, in place of all edges,
-one short run of words for each neighbourhood: the smallest hash among the
-runs in a window, which equal windows share. The hashes that occur more than
-once set bits of a filter of fixed size, and only windows that pass it are
-compared. The filter never hides a repeat; a fuller one only lets more through.
+document has it too. Most edges occur once, so a first pass counts, in place of
+all edges, one short run of words for each neighbourhood: its anchor, the
+smallest hash among the runs in a window, which equal windows share. Anchors
+that occur more than once set bits of a filter of fixed size, and only windows
+that pass it are compared. The filter never hides a repeat; a fuller one only
+lets more through.
+
+Consecutive edges with one anchor are compacted to a path before they are
+compared. Where an anchor has several paths the graph branches, and there the
+single edges are compared as well. Repeats keep the coordinates of their source
+and join to spans where these advance in step.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ FILTER_PIECES = 512
 def _anchors(words: TextWords, at: np.ndarray, window: int) -> np.ndarray:
     """The smallest hash of a short run inside each window."""
     runs = np.arange(max(0, len(words.text) - ANCHOR + 1))
-    least, span = words.window_hashes(runs, ANCHOR), 1
+    least, span = words.run_hashes(runs, runs + ANCHOR), 1
     whole = window - ANCHOR + 1
     while span < whole:
         step = min(span, whole - span)
@@ -84,56 +85,83 @@ def _filter_of(anchors: DataFrame) -> Broadcast:
     return anchors.sparkSession.sparkContext.broadcast(bits.ravel())
 
 
-def _edges(docs: DataFrame, passing: Broadcast, window: int) -> DataFrame:
-    """``hash, check, doc_id, start`` of every window whose anchor passes the filter."""
+def _paths(docs: DataFrame, passing: Broadcast, window: int, compact: bool) -> DataFrame:
+    """``anchor, hash, doc_id, start, n``: the windows whose anchor passes the filter.
 
-    def edges(batches):
+    With ``compact`` consecutive windows with one anchor are one path of n
+    windows, else each is a row. The hash covers all words of the path.
+    """
+
+    def paths(batches):
         bits = passing.value
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for first, texts in slices(text_bytes(batch.column(1))):
                 words = TextWords(texts)
                 at = words.windows(window)
-                low = _anchors(words, at, window) & np.uint64((1 << FILTER_BITS) - 1)
-                at = at[(bits[(low >> np.uint64(3)).astype(np.int64)] >> (low & np.uint64(7)).astype(np.uint8)) & 1 == 1]
-                text = words.text[at]
+                anchors = _anchors(words, at, window)
+                low = anchors & np.uint64((1 << FILTER_BITS) - 1)
+                passes = (bits[(low >> np.uint64(3)).astype(np.int64)] >> (low & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                at, anchors = at[passes], anchors[passes]
+                new = np.ones(len(at), bool)
+                if compact:
+                    new[1:] = (anchors[1:] != anchors[:-1]) | (np.diff(at) != 1)
+                n = np.diff(np.append(np.flatnonzero(new), len(at)))
+                at, text = at[new], words.text[at[new]]
                 columns = [
-                    words.window_hashes(at, window).view(np.int64),
-                    words.window_checks(at, window).astype(np.uint32).view(np.int32),
+                    anchors[new].view(np.int64),
+                    words.run_hashes(at, at + n + window - 1).view(np.int64),
                     ids[first + text].astype(np.int64),
                     (at - words.first[text]).astype(np.int32),
+                    n.astype(np.int32),
                 ]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["hash", "check", "doc_id", "start"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "hash", "doc_id", "start", "n"])
+
+    found = docs.filter("doc_id is not null").select("doc_id", "text")
+    return found.mapInArrow(paths, "anchor long, hash long, doc_id long, start int, n int")
+
+
+def _sources(paths: DataFrame) -> DataFrame:
+    """``anchor, hash, source, last``: the first place of each distinct path, and the largest doc_id that has it."""
+    return paths.groupBy("anchor", "hash").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"), F.min(F.struct("doc_id", "start"))["start"].alias("source_start"))
+
 
-    return docs.filter("doc_id is not null").select("doc_id", "text").mapInArrow(edges, "hash long, check int, doc_id long, start int")
+def _repeats(paths: DataFrame, sources: DataFrame) -> DataFrame:
+    """The paths that start in a document with a smaller id too."""
+    found = paths.join(sources.filter("source_id < last").drop("last"), ["anchor", "hash"]).filter("doc_id > source_id")
+    return found.select("doc_id", "source_id", (F.col("source_start") - F.col("start")).alias("shift"), "start", "n")
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id, start, length, source_id, source_start``: passages of at least ``window`` words that start earlier in the corpus.
 
-    A span's words (from ``start``) equal those of the source, the document
-    with the smallest id that has them. Spans of one document may overlap where
-    the source changes. Documents without an id have no spans and are no source.
+    A span's words (from ``start``) equal those of the source, a document with
+    a smaller id. Spans of one document may overlap where the source changes.
+    Documents without an id have no spans and are no source.
     """
-    edges = written(_edges(docs, _filter_of(_repeated_anchors(docs, window)), window), "graph_edges")
-    source = edges.groupBy("hash", "check").agg(F.min(F.struct("doc_id", "start")).alias("source"), F.max("doc_id").alias("last"))
-    source = source.filter("source.doc_id < last").drop("last")
-    repeated = edges.join(source, ["hash", "check"]).filter("doc_id > source.doc_id")
-    # a path that does not branch keeps its distance to the source
-    paths = repeated.groupBy("doc_id", F.col("source.doc_id").alias("source_id"), (F.col("source.start") - F.col("start")).alias("shift"))
-    starts = paths.agg(F.array_sort(F.collect_set("start")).alias("starts"))
+    paths = written(_paths(docs, _filter_of(_repeated_anchors(docs, window)), window, compact=True), "graph_paths")
+    sources = written(_sources(paths), "graph_sources")
+    branching = sources.groupBy("anchor").agg(F.min("hash").alias("least"), F.max("hash").alias("most")).filter("least < most")
+    edges = written(_paths(docs, _filter_of(branching.select("anchor")), window, compact=False), "graph_edges")
+    repeats = _repeats(paths, sources).unionByName(_repeats(edges, _sources(edges)))
 
     @F.arrow_udf("array<struct<start: int, length: int>>")
-    def compacted(rows: pa.Array) -> pa.Array:
+    def joined(rows: pa.Array) -> pa.Array:
         out = []
         for row in rows:
-            at = np.asarray(row.values)
-            breaks = np.flatnonzero(np.diff(at) != 1)
-            first, last = at[np.append(0, breaks + 1)], at[np.append(breaks, len(at) - 1)]
-            out.append([{"start": int(a), "length": int(b - a + window)} for a, b in zip(first, last)])
+            spans: list[dict] = []
+            for path in row.as_py():  # in order of start
+                end = path["start"] + path["n"]
+                if spans and path["start"] <= spans[-1]["end"]:
+                    spans[-1]["end"] = max(spans[-1]["end"], end)
+                else:
+                    spans.append({"start": path["start"], "end": end})
+            out.append([{"start": s["start"], "length": s["end"] - s["start"] + window - 1} for s in spans])
         return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())])))
 
-    spans = starts.select("doc_id", "source_id", "shift", F.inline(compacted("starts")))
+    # a repeat that goes on keeps its distance to the source
+    steps = repeats.groupBy("doc_id", "source_id", "shift").agg(F.array_sort(F.collect_list(F.struct("start", "n"))).alias("paths"))
+    spans = steps.select("doc_id", "source_id", "shift", F.inline(joined("paths")))
     return spans.select("doc_id", "start", "length", "source_id", (F.col("start") + F.col("shift")).alias("source_start"))
 
 
