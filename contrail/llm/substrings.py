@@ -25,13 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.hashing import TextWords, slices
-from contrail.llm.tables import read_columns, written
+from contrail.llm.tables import read_columns, release_shuffles, written
 from contrail.llm.words import text_bytes
 
 WINDOW = 13
 #: Words of the short runs that stand for a neighbourhood.
 ANCHOR = 5
-FILTER_BITS = 28
+FILTER_BITS = 27
 FILTER_PIECES = 512
 
 
@@ -139,7 +139,9 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     a smaller id. Spans of one document may overlap where the source changes.
     Documents without an id have no spans and are no source.
     """
-    paths = written(_paths(docs, _filter_of(_repeated_anchors(docs, window)), window, compact=True), "graph_paths")
+    passing = _filter_of(_repeated_anchors(docs, window))
+    release_shuffles(docs.sparkSession)
+    paths = written(_paths(docs, passing, window, compact=True), "graph_paths")
     sources = written(_sources(paths), "graph_sources")
     branching = sources.groupBy("anchor").agg(F.min("hash").alias("least"), F.max("hash").alias("most")).filter("least < most")
     edges = written(_paths(docs, _filter_of(branching.select("anchor")), window, compact=False), "graph_edges")
@@ -172,6 +174,8 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     empty texts have no words and keep an empty text.
     """
     spans = repeated_spans(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    spans = written(spans, "repeated_spans")
+    release_shuffles(docs.sparkSession)
     kind = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.binary())])
 
     @F.arrow_udf("struct<n_words: long, n_removed: long, kept: binary>")

@@ -26,3 +26,12 @@ def written(df: DataFrame, job: str) -> DataFrame:
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished steps.
+
+    It does so when the driver's JVM collects garbage, which it otherwise only
+    forces every half hour.
+    """
+    spark.sparkContext._jvm.System.gc()
