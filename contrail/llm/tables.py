@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.session import fresh_dir
@@ -32,6 +34,7 @@ def release_shuffles(spark: SparkSession) -> None:
     """Have Spark delete the shuffle files of finished steps.
 
     It does so when the driver's JVM collects garbage, which it otherwise only
-    forces every half hour.
+    forces every half hour. Events of the last query hold it for a moment.
     """
+    time.sleep(1)
     spark.sparkContext._jvm.System.gc()
