@@ -144,8 +144,12 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     paths = written(_paths(docs, passing, window, compact=True), "graph_paths")
     sources = written(_sources(paths), "graph_sources")
     branching = sources.groupBy("anchor").agg(F.min("hash").alias("least"), F.max("hash").alias("most")).filter("least < most")
-    edges = written(_paths(docs, _filter_of(branching.select("anchor")), window, compact=False), "graph_edges")
-    repeats = _repeats(paths, sources).unionByName(_repeats(edges, _sources(edges)))
+    passing = _filter_of(branching.select("anchor"))
+    repeats = written(_repeats(paths, sources), "repeated_paths")
+    release_shuffles(docs.sparkSession)
+    edges = written(_paths(docs, passing, window, compact=False), "graph_edges")
+    repeats = repeats.unionByName(written(_repeats(edges, _sources(edges)), "repeated_edges"))
+    release_shuffles(docs.sparkSession)
 
     @F.arrow_udf("array<struct<start: int, length: int>>")
     def joined(rows: pa.Array) -> pa.Array:
