@@ -17,9 +17,9 @@ from contrail.operators.asof import asof_nearest
 from contrail.operators.labels import label_columns, operated
 from contrail.operators.schedule import schedule_columns
 from contrail.operators.weather import conform_measures, current_observations
-from contrail.plans.dataset import BUCKET_SECONDS, TOLERANCE_SECONDS, build_labelled_dataset
+from contrail.plans.dataset import BUCKET_SECONDS, TOLERANCE_SECONDS, build_labelled_dataset, labelled_columns
 from contrail.schemas import MEASURES, ORIGIN_PREFIX
-from contrail.sources.tables import read_flights, read_table
+from contrail.sources.tables import read_flights, read_table, read_weather
 
 
 def labelled_flights(spark: SparkSession, root: str, *columns: str) -> DataFrame:
@@ -35,17 +35,17 @@ def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def weather_match_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of labelled flights with a known temperature at the origin and at the destination."""
-    return reports.weather_match_rate(build_labelled_dataset(spark, root))
+    return reports.weather_match_rate(labelled_columns(spark, root, (), ("temperature_2m",)))
 
 
 def build_report_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Per source Month: flights, cancellations, delays, their shares and the weather match shares."""
-    return reports.report_by_month(build_labelled_dataset(spark, root))
+    return reports.report_by_month(labelled_columns(spark, root, ("Month",), ("temperature_2m",)))
 
 
 def airport_disruption_rates(spark: SparkSession, root: str) -> DataFrame:
     """Per origin airport and month: flights, cancellation and delay rates, known origin weather share."""
-    return reports.airport_disruption_rates(build_labelled_dataset(spark, root, ends=("origin",)))
+    return reports.airport_disruption_rates(labelled_columns(spark, root, ("Month",), ("temperature_2m",), ends=("origin",)))
 
 
 def carrier_disruption_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -77,7 +77,7 @@ def segment_errors(spark: SparkSession, root: str) -> DataFrame:
 
 def weather_disruption_profile(spark: SparkSession, root: str) -> DataFrame:
     """Cancellation and delay rates by time block, known origin weather and adverse weather."""
-    ds = build_labelled_dataset(spark, root, ends=("origin",)).withColumns(feat.clock_columns())
+    ds = labelled_columns(spark, root, (), ("temperature_2m", "weather_code"), ends=("origin",)).withColumns(feat.clock_columns())
     ds = ds.withColumn("time_block", time_block(F.col("dep_hour"), TRAINING))
     ds = ds.withColumn("weather_known", F.col(ORIGIN_PREFIX + "temperature_2m").isNotNull())
     ds = ds.withColumn(
@@ -99,7 +99,7 @@ def asof_origin_weather(spark: SparkSession, root: str) -> DataFrame:
     flights = read_flights(spark, root, "Origin", "FlightDate", "CRSDepTime", "CRSArrTime").withColumns(
         schedule_columns()
     )
-    obs = current_observations(read_table(spark, root, "weather")).withColumnRenamed("time", "obs_time")
+    obs = current_observations(read_weather(spark, root)).withColumnRenamed("time", "obs_time")
     joined = asof_nearest(
         flights.select("flight_id", F.col("Origin").alias("airport"), F.col("dep_ts").alias("probe_time")),
         obs,
@@ -116,7 +116,7 @@ def asof_origin_weather(spark: SparkSession, root: str) -> DataFrame:
 
 def conform_weather_columns(spark: SparkSession, root: str) -> DataFrame:
     """Current weather observations in the dataset layout, prefixed for the origin end."""
-    obs = current_observations(read_table(spark, root, "weather"))
+    obs = current_observations(read_weather(spark, root))
     return conform_measures(obs, ORIGIN_PREFIX)
 
 

@@ -15,7 +15,7 @@ from contrail.operators.labels import label_columns
 from contrail.operators.schedule import schedule_columns
 from contrail.operators.weather import conform_measures, current_observations
 from contrail.schemas import DEST_PREFIX, FLIGHT_SOURCE_COLUMNS, LABELS, MEASURES, ORIGIN_PREFIX
-from contrail.sources.tables import read_flights, read_table
+from contrail.sources.tables import read_flights, read_weather
 
 TOLERANCE_SECONDS = 3 * 3600
 # Width of the join buckets. Equal to the tolerance, an observation's interval
@@ -38,21 +38,23 @@ def labelled_dataset(flights: DataFrame, weather: DataFrame, clip: bool = False)
 
 
 def labelled_from_observations(
-    flights: DataFrame, observations: DataFrame, clip: bool = False, ends: tuple[str, ...] = ("origin", "dest")
+    flights: DataFrame, observations: DataFrame, clip: bool = False, ends: tuple[str, ...] = ("origin", "dest"),
+    measures: tuple[str, ...] = tuple(MEASURES),
 ) -> DataFrame:
     """As ``labelled_dataset``, from weather already reduced to one row per airport and hour.
 
     ``ends`` limits the weather match to the ends a report reads. The match
     keeps exactly one row per flight, so leaving an end out changes no other
-    column; it only saves its join.
+    column; it only saves its join. ``measures`` limits the weather columns,
+    and flight columns that ``flights`` lacks are left out.
     """
     df = flights.withColumns(schedule_columns())
     intervals = weather_intervals(observations)
-    columns = ["flight_id", *FLIGHT_SOURCE_COLUMNS, "archive"]
+    columns = ["flight_id", *[c for c in [*FLIGHT_SOURCE_COLUMNS, "archive"] if c in flights.columns]]
     for end, key, probe, prefix in (("origin", "Origin", "dep_ts", ORIGIN_PREFIX), ("dest", "Dest", "arr_ts", DEST_PREFIX)):
         if end in ends:
-            df = join_intervals(df, intervals, key, probe, "airport", {m: prefix + m for m in MEASURES}, BUCKET_SECONDS)
-            columns += [prefix + m for m in MEASURES]
+            df = join_intervals(df, intervals, key, probe, "airport", {m: prefix + m for m in measures}, BUCKET_SECONDS)
+            columns += [prefix + m for m in measures]
     return df.withColumns(label_columns(clip)).select(*columns, *LABELS)
 
 
@@ -62,7 +64,23 @@ def weather_intervals(observations: DataFrame) -> DataFrame:
     return ownership_intervals(obs, "airport", "time", TOLERANCE_SECONDS, BUCKET_SECONDS).drop("time")
 
 
-def build_labelled_dataset(spark: SparkSession, root: str, ends: tuple[str, ...] = ("origin", "dest")) -> DataFrame:
+def build_labelled_dataset(spark: SparkSession, root: str) -> DataFrame:
     """The 75-column labelled dataset over the landed flights and weather under ``root``."""
-    observations = current_observations(read_table(spark, root, "weather"))
-    return labelled_from_observations(read_flights(spark, root), observations, ends=ends)
+    return labelled_from_observations(read_flights(spark, root), current_observations(read_weather(spark, root)))
+
+
+#: Flight columns that the weather match and the labels read.
+MATCH_COLUMNS = ("FlightDate", "CRSDepTime", "CRSArrTime", "Origin", "Dest", "Cancelled", "ArrDelay", "ArrDel15")
+
+
+def labelled_columns(
+    spark: SparkSession, root: str, columns: tuple[str, ...], measures: tuple[str, ...], ends: tuple[str, ...] = ("origin", "dest")
+) -> DataFrame:
+    """The labelled dataset with only the flight ``columns`` and weather ``measures`` that a report reads.
+
+    Rows are deduplicated and matched before a report selects its columns, so
+    the scans can only be narrowed here.
+    """
+    flights = read_flights(spark, root, *dict.fromkeys([*MATCH_COLUMNS, *columns]))
+    observations = current_observations(read_weather(spark, root, *measures))
+    return labelled_from_observations(flights, observations, ends=ends, measures=measures)

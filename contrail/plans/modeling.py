@@ -7,7 +7,7 @@ checkpoint folder, because each fit reads it again.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -209,6 +209,7 @@ class Preprocessor:
     medians: dict[str, float]
     scaler: dict[str, tuple[float, float]]
     mapping: DataFrame
+    order: list[str] = field(default_factory=lambda: list(FEATURE_ORDER))
 
     @staticmethod
     def fit(train: DataFrame) -> "Preprocessor":
@@ -220,7 +221,7 @@ class Preprocessor:
     def transform(self, df: DataFrame) -> DataFrame:
         out = prep.scale(prep.impute(df, self.medians), self.scaler)
         out = prep.ordinal_encode(out, self.mapping, CATEGORICAL_FEATURES)
-        return out.withColumn("features", prep.assemble(out, FEATURE_ORDER))
+        return out.withColumn("features", prep.assemble(out, self.order))
 
 
 def assembled_features(spark: SparkSession, root: str) -> DataFrame:

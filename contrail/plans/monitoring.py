@@ -9,7 +9,7 @@ from contrail.operators import factors, metrics, narratives
 from contrail.operators.labels import label_columns
 from contrail.plans.dataset import labelled_dataset
 from contrail.session import cut_lineage, fresh_dir
-from contrail.sources.tables import read_flights, read_table
+from contrail.sources.tables import read_flights, read_table, read_weather
 
 FOLDS = 10
 
@@ -112,7 +112,7 @@ def risk_badges(spark: SparkSession, root: str) -> DataFrame:
 def scored_flights_with_weather(spark: SparkSession, root: str, scores: DataFrame) -> DataFrame:
     """The labelled dataset restricted (by a semi join) to flights that appear in ``scores``."""
     flights = read_flights(spark, root).join(scores.select("flight_id").distinct(), "flight_id", "left_semi")
-    return labelled_dataset(flights, read_table(spark, root, "weather"))
+    return labelled_dataset(flights, read_weather(spark, root))
 
 
 def _narrated(spark: SparkSession, root: str) -> DataFrame:

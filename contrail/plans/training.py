@@ -8,19 +8,19 @@ state, so that a reloaded bundle scores identically.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contrail.operators import models, treeshap
+from contrail.operators import models, preprocessing as prep, treeshap
 from contrail.operators.bundle import Bundle, load_bundle, save_bundle, tree_nodes
-from contrail.plans.modeling import Preprocessor, TASKS, train_rows, training_set
-from contrail.schemas import FEATURE_ORDER, LABELS
+from contrail.plans.modeling import Preprocessor, TASKS, target_encoders, train_rows, training_set
+from contrail.schemas import CATEGORICAL_FEATURES, FEATURE_ORDER, LABELS, NUMERIC_FEATURES
 from contrail.session import cut_lineage, fresh_dir
 
 # Default boosting parameters per kind of task. Delay minutes are heavy-tailed,
 # so the regressions use shallow trees on large leaves to avoid chasing outliers.
 CLASSIFIER_PARAMS = models.TreeParams()
-REGRESSOR_PARAMS = models.TreeParams(maxIter=20, maxDepth=3, stepSize=0.05, subsamplingRate=0.8, minInstancesPerNode=1000)
+REGRESSOR_PARAMS = models.TreeParams(maxIter=20, maxDepth=3, stepSize=0.05, minInstancesPerNode=1000)
 
 
 def default_params(task: str) -> models.TreeParams:
@@ -70,7 +70,7 @@ def bundle_of(pre: Preprocessor, fitted: dict) -> Bundle:
 
 def preprocess_with(bundle: Bundle, features: DataFrame) -> DataFrame:
     """Apply a bundle's saved preprocessing to rows of the training feature table."""
-    pre = Preprocessor(bundle.medians, bundle.scaler, bundle.codes)
+    pre = Preprocessor(bundle.medians, bundle.scaler, bundle.codes, bundle.feature_order)
     return pre.transform(features)
 
 
@@ -127,57 +127,121 @@ def train_log_minutes_model(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def trained_bundle(spark: SparkSession, root: str, path: str | None = None) -> tuple[str, DataFrame]:
-    """Train both classifiers, save them with the preprocessing; return (bundle path, vectors)."""
+def trained_bundle(spark: SparkSession, root: str, path: str | None = None) -> tuple[str, DataFrame, Bundle]:
+    """Train both classifiers and save them with the preprocessing: (bundle path, vectors, the fitted bundle)."""
     vec, pre = prepared_vectors(spark, root)
-    fitted = {"cancelled": fit_task(vec, "cancelled"), "delayed": fit_task(vec, "delayed")}
+    fitted = bundle_of(pre, {"cancelled": fit_task(vec, "cancelled"), "delayed": fit_task(vec, "delayed")})
     target = path or fresh_dir(spark, "bundle")
-    save_bundle(spark, bundle_of(pre, fitted), target)
-    return target, vec
+    save_bundle(spark, fitted, target)
+    return target, vec, fitted
 
 
-def score_flights_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Every flight scored by a reloaded bundle (cancelled flights included)."""
-    path, _ = trained_bundle(spark, root)
-    bundle = load_bundle(spark, path)
+def score_flights_batch(spark: SparkSession, root: str, bundle_path: str | None = None) -> DataFrame:
+    """Every flight scored by a saved bundle (cancelled flights included); without one it is trained first."""
+    bundle = load_bundle(spark, bundle_path or trained_bundle(spark, root)[0])
     vec = preprocess_with(bundle, training_set(spark, root))
     return score_with(bundle, vec).select("flight_id", "cancel_probability", "delay_probability")
 
 
-def save_model_bundle(spark: SparkSession, root: str) -> DataFrame:
-    """Save a bundle, reload it, and compare scores of the fitted and reloaded models per flight."""
-    path, vec = trained_bundle(spark, root)
-    reloaded = load_bundle(spark, path)
-    fresh = score_with(reloaded, vec).select(
+def compare_bundles(fitted: Bundle, vec: DataFrame, reloaded: Bundle, features: DataFrame) -> DataFrame:
+    """Per flight the scores of the fitted models, those of the reloaded bundle, and whether they are the same."""
+    own = score_with(fitted, vec).select("flight_id", "cancel_probability", "delay_probability")
+    again = score_with(reloaded, preprocess_with(reloaded, features)).select(
         "flight_id", F.col("cancel_probability").alias("reloaded_cancel"), F.col("delay_probability").alias("reloaded_delay")
     )
-    again = score_with(reloaded, preprocess_with(reloaded, training_set(spark, root))).select(
-        "flight_id", "cancel_probability", "delay_probability"
-    )
-    out = again.join(fresh, "flight_id")
-    return out.withColumn(
-        "identical",
-        (F.col("cancel_probability") == F.col("reloaded_cancel")) & (F.col("delay_probability") == F.col("reloaded_delay")),
-    ).withColumn("bundle_path", F.lit(path))
+    same = F.col("cancel_probability").eqNullSafe(F.col("reloaded_cancel")) & F.col("delay_probability").eqNullSafe(F.col("reloaded_delay"))
+    return own.join(again, "flight_id").withColumn("identical", same)
+
+
+def save_model_bundle(spark: SparkSession, root: str) -> DataFrame:
+    """Save a bundle, reload it, and compare scores of the fitted and reloaded models per flight."""
+    path, vec, fitted = trained_bundle(spark, root)
+    compared = compare_bundles(fitted, vec, load_bundle(spark, path), training_set(spark, root))
+    return compared.withColumn("bundle_path", F.lit(path))
+
+
+CONTRIBUTIONS = "flight_id bigint, base_value double, margin double, contributions array<struct<feature:string,value:double>>"
 
 
 def delay_ensemble(spark: SparkSession, model_path: str, model) -> treeshap.Ensemble:
     """The saved delay classifier packed for TreeSHAP (log-odds scale)."""
+    return saved_ensemble(spark, model_path, model, scale=2.0)
+
+
+def saved_ensemble(spark: SparkSession, model_path: str, model, scale: float) -> treeshap.Ensemble:
+    """A saved model packed for TreeSHAP; ``scale`` is 2 for classifiers (log-odds) and 1 for regressions."""
     nodes = tree_nodes(spark, model_path).toPandas()
-    return treeshap.build_ensemble(nodes, list(model.treeWeights), len(FEATURE_ORDER), scale=2.0)
+    return treeshap.build_ensemble(nodes, list(model.treeWeights), len(FEATURE_ORDER), scale=scale)
 
 
-def explain_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Exact tree contributions of each flight's delay-model score, on the log-odds scale."""
-    vec, pre = prepared_vectors(spark, root)
-    model = fit_task(vec, "delayed")
-    path = fresh_dir(spark, "bundle_delayed")
-    save_bundle(spark, bundle_of(pre, {"delayed": model}), path)
-    ens = delay_ensemble(spark, f"{path}/models/delayed", model)
-    schema = "flight_id bigint, base_value double, margin double, contributions array<struct<feature:string,value:double>>"
+def explain_predictions(spark: SparkSession, root: str, bundle_path: str | None = None) -> DataFrame:
+    """Exact tree contributions of each flight's delay score by a saved bundle, on the log-odds scale."""
+    path = bundle_path or trained_bundle(spark, root)[0]
+    bundle = load_bundle(spark, path)
+    ens = delay_ensemble(spark, f"{path}/models/delayed", bundle.models["delayed"])
+    vec = preprocess_with(bundle, training_set(spark, root))
     return vec.select("flight_id", "features").mapInPandas(
-        treeshap.explain_batches(ens, "flight_id", "features", FEATURE_ORDER), schema
+        treeshap.explain_batches(ens, "flight_id", "features", bundle.feature_order), CONTRIBUTIONS
+    )
+
+
+def explain_cancellation_and_minutes(spark: SparkSession, root: str, report: str | None = None) -> DataFrame:
+    """Tree contributions of the cancellation and minutes models on their test flights.
+
+    The twenty features with the largest mean absolute contribution per task
+    are written to ``report``.
+    """
+    vec, pre = prepared_vectors(spark, root)
+    path = fresh_dir(spark, "bundle_explained")
+    fitted = {task: fit_task(vec, task) for task in ("cancelled", "minutes")}
+    save_bundle(spark, bundle_of(pre, fitted), path)
+    parts = []
+    for task, scale in (("cancelled", 2.0), ("minutes", 1.0)):
+        ens = saved_ensemble(spark, f"{path}/models/{task}", fitted[task], scale)
+        test = TASKS[task].population(vec.filter(F.col("split") == "test")).select("flight_id", "features")
+        told = test.mapInPandas(treeshap.explain_batches(ens, "flight_id", "features", FEATURE_ORDER), CONTRIBUTIONS)
+        parts.append(told.select(F.lit(task).alias("task"), "flight_id", "base_value", F.col("margin").alias("prediction"), "contributions"))
+    explained = cut_lineage(parts[0].unionByName(parts[1]))
+    weight = explained.select("task", F.explode("contributions").alias("c")).groupBy("task", F.col("c.feature").alias("feature"))
+    ranked = weight.agg(F.avg(F.abs(F.col("c.value"))).alias("mean_abs_value")).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("task").orderBy(F.col("mean_abs_value").desc(), "feature"))
     )
+    ranked.filter(F.col("rank") <= 20).coalesce(1).write.parquet(report or fresh_dir(spark, "top_contributions"))
+    return explained
+
+
+def train_target_encoded_models(spark: SparkSession, root: str) -> DataFrame:
+    """All three models on target-encoded categories: (task, flight_id, label, score) of their test flights.
+
+    Each task has an encoder of its own target. Every model is saved with its
+    encoder, medians, scaling and feature order.
+    """
+    ts = training_set(spark, root)
+    train = train_rows(ts)
+    pre, targets = Preprocessor.fit(train), target_encoders()
+    encoders = cut_lineage(prep.fit_target_encoders(train, CATEGORICAL_FEATURES, targets))
+    priors = encoders.agg(*[F.first(f"prior_{n}").alias(n) for n in targets]).first().asDict()
+    scaled = prep.scale(prep.impute(ts, pre.medians), pre.scaler)
+    encoded = cut_lineage(prep.target_encode(scaled, encoders, CATEGORICAL_FEATURES, list(targets), priors))
+    parts = []
+    for task, encoder in (("cancelled", "cancel"), ("delayed", "delay"), ("log_minutes", "logmin")):
+        order = [*NUMERIC_FEATURES, *[f"{c}_te_{encoder}" for c in CATEGORICAL_FEATURES]]
+        vec = encoded.select("flight_id", "split", *LABELS, prep.assemble(encoded, order).alias("features"))
+        model = fit_task(vec, task)
+        meta = bundle_of(pre, {task: model}).model_meta
+        saved = Bundle(pre.medians, pre.scaler, encoders, order, models={task: model}, model_meta=meta)
+        save_bundle(spark, saved, fresh_dir(spark, f"bundle_encoded_{task}"))
+        t = TASKS["delayed" if task == "log_minutes" else task]
+        test = t.population(vec.filter(F.col("split") == "test"))
+        if task == "log_minutes":
+            scored = models.regression_prediction(model, test, "_p")
+            label, score = F.greatest(F.col("target_delay_minutes"), F.lit(0.0)), F.expm1("_p")
+        else:
+            scored = models.positive_probability(model, test, "_p")
+            label, score = F.col(t.label).cast("double"), F.bround("_p", PROBABILITY_PLACES)
+        name = "minutes" if task == "log_minutes" else task
+        parts.append(scored.select(F.lit(name).alias("task"), "flight_id", label.alias("label"), score.alias("score")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def model_feature_importance(spark: SparkSession, root: str, k: int = 20) -> DataFrame:

@@ -13,11 +13,13 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def shared_root(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
-    When the session does not name one (a local test session), one is set
-    under the session's warehouse folder, which a cluster also shares.
+    A local session that names none gets one under its warehouse folder. On a
+    cluster that folder may lie on one machine, so there it must be named.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the whole cluster shares")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_contrail_checkpoints"
         spark.conf.set(CHECKPOINT_CONF, root)

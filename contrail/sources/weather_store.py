@@ -56,3 +56,20 @@ def merge_weather(spark: SparkSession, pulls: DataFrame, store: str) -> None:
 def weather_store_rows(spark: SparkSession, store: str) -> DataFrame:
     """The weather store rows."""
     return read_weather_store(spark, store).select(*STORE_COLUMNS)
+
+
+BATCH_LOG = T.StructType([T.StructField("fetched_on", T.DateType())])
+
+
+def apply_new_batches(spark: SparkSession, pulls: DataFrame, store: str) -> None:
+    """Merge the days of ``fetched_at`` that ``store`` has not recorded, then record them.
+
+    The record follows the merge, and merging a batch twice changes nothing, so
+    a run that stops part-way is simply repeated.
+    """
+    dated = pulls.withColumn("fetched_on", F.to_date("fetched_at"))
+    done = cut_lineage(read_parquet_or_empty(spark, f"{store}/batches", BATCH_LOG))
+    new = dated.join(done, "fetched_on", "left_anti")
+    days = cut_lineage(new.select("fetched_on").distinct())
+    merge_weather(spark, new.drop("fetched_on"), f"{store}/observations")
+    days.coalesce(1).write.mode("append").parquet(f"{store}/batches")

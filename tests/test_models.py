@@ -3,7 +3,7 @@
 import math
 
 
-from contrail.operators import treeshap
+from contrail.operators import metrics, models, treeshap
 from contrail.operators.bundle import load_bundle
 from contrail.plans import training
 from contrail.plans.modeling import training_set
@@ -11,10 +11,10 @@ from contrail.schemas import FEATURE_ORDER
 
 
 def test_bundle_reload_and_explanations(spark, sf0001):
-    path, vec = training.trained_bundle(spark, sf0001)
+    path, vec, fitted = training.trained_bundle(spark, sf0001)
     bundle = load_bundle(spark, path)
     assert bundle.feature_order == FEATURE_ORDER and bundle.profile == "training"
-    direct = training.score_with(bundle, vec).select("flight_id", "cancel_probability", "delay_probability")
+    direct = training.score_with(fitted, vec).select("flight_id", "cancel_probability", "delay_probability")
     again = training.score_with(bundle, training.preprocess_with(bundle, training_set(spark, sf0001)))
     a = {r[0]: (r[1], r[2]) for r in direct.collect()}
     b = {r[0]: (r[1], r[2]) for r in again.select("flight_id", "cancel_probability", "delay_probability").collect()}
@@ -31,3 +31,46 @@ def test_bundle_reload_and_explanations(spark, sf0001):
         total = r["base_value"] + sum(c["value"] for c in r["contributions"])
         assert math.isclose(total, r["margin"], rel_tol=1e-6, abs_tol=1e-9)
         assert round(1 / (1 + math.exp(-r["margin"])), 4) == a[r["flight_id"]][1]
+
+
+def test_a_changed_model_is_noticed(spark, sf0001):
+    path, vec, fitted = training.trained_bundle(spark, sf0001)
+    reloaded = load_bundle(spark, path)
+    features = training_set(spark, sf0001)
+    assert training.compare_bundles(fitted, vec, reloaded, features).filter("not identical").count() == 0
+    reloaded.models["cancelled"] = reloaded.models["delayed"]
+    assert training.compare_bundles(fitted, vec, reloaded, features).filter("not identical").count() > 0
+
+
+def test_classifiers_rank_test_flights_at_any_partition_count(spark, sf001):
+    before, areas = spark.conf.get("spark.sql.shuffle.partitions"), {}
+    try:
+        for partitions in ("8", "200"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            vec, _ = training.prepared_vectors(spark, sf001)
+            for task in ("cancelled", "delayed"):
+                t = training.TASKS[task]
+                test = t.population(vec.filter("split = 'test'"))
+                scored = models.positive_probability(training.fit_task(vec, task), test, "score")
+                areas[task, partitions] = metrics.roc_auc(scored, t.label, "score").first()["auc"]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert min(areas.values()) > 0.55
+    assert all(math.isclose(areas[task, "8"], areas[task, "200"], abs_tol=0.002) for task in ("cancelled", "delayed")), areas
+
+
+def test_contributions_add_up_for_both_models(spark, sf0001):
+    rows = training.explain_cancellation_and_minutes(spark, sf0001).collect()
+    assert {r["task"] for r in rows} == {"cancelled", "minutes"}
+    assert len({(r["task"], r["base_value"]) for r in rows}) == 2
+    for r in rows:
+        total = r["base_value"] + sum(c["value"] for c in r["contributions"])
+        assert math.isclose(total, r["prediction"], rel_tol=1e-6, abs_tol=1e-6) and len(r["contributions"]) == len(FEATURE_ORDER)
+
+
+def test_target_encoded_models_score_their_populations(spark, sf0001):
+    rows = training.train_target_encoded_models(spark, sf0001)
+    test = training_set(spark, sf0001).filter("split = 'test'")
+    operated = test.filter("target_cancelled = 0").count()
+    assert {r["task"]: r["count"] for r in rows.groupBy("task").count().collect()} == {"cancelled": test.count(), "delayed": operated, "minutes": operated}
+    assert rows.filter("score is null or isnan(score)").count() == 0

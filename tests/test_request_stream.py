@@ -12,7 +12,7 @@ from tests.oracle import rows_of
 
 
 def test_stream_equals_batch(spark, sf0001):
-    path, _ = trained_bundle(spark, sf0001)
+    path, *_ = trained_bundle(spark, sf0001)
     bundle = load_bundle(spark, path)
     tables = {t: read_table(spark, sf0001, t) for t in ("airports", "forecast_payloads", "holidays")}
     reqs = read_table(spark, sf0001, "requests")
