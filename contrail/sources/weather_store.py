@@ -1,12 +1,11 @@
 """An upserted weather store: one current observation per airport and hour.
 
-The store is Parquet partitioned by the month of the observation time. A
-merge reads only the store months that the batch touches (partition
-pruning), reduces store rows and batch rows together with "latest fetch
-wins", materialises the result in the checkpoint folder (the source and the
-target overlap) and overwrites just those months. Because the reduction is a
-maximum by ``fetched_at`` over identical ties, merging is commutative and
-idempotent: any batch order, and any replay, give the same store.
+The store is Parquet partitioned by the month of the observation time. A merge
+reduces its batch to the latest fetch of each hour and adds it to the months it
+touches; readers reduce the rows of all merges in the same way. Stored rows are
+never rewritten, so a merge that stops part-way loses none. The reduction is a
+maximum by ``fetched_at`` over identical ties: any batch order, and any replay,
+give the same result.
 """
 
 from __future__ import annotations
@@ -24,38 +23,16 @@ STORE = T.StructType(WEATHER.fields + [T.StructField("obs_month", T.StringType()
 STORE_COLUMNS = ["airport", "time", *MEASURES, "fetched_at"]
 
 
-def _month(col: str = "time"):
-    return F.date_format(F.col(col), "yyyy-MM")
-
-
-def read_weather_store(spark: SparkSession, store: str) -> DataFrame:
-    """The weather store with its month partition column."""
-    return read_parquet_or_empty(spark, store, STORE)
-
-
 def merge_weather(spark: SparkSession, pulls: DataFrame, store: str) -> None:
     """Upsert one batch of landed weather pulls into ``store``."""
-    months = [r[0] for r in pulls.select(_month().alias("m")).distinct().collect()]
-    if not months:
-        return
-    batch = current_observations(pulls)
-    existing = read_weather_store(spark, store).filter(F.col("obs_month").isin(months))
-    merged = current_observations(existing.select(*STORE_COLUMNS).unionByName(batch.select(*STORE_COLUMNS)))
-    merged = merged.withColumn("obs_month", _month())
-    if existing.limit(1).count() > 0:
-        # The store's months are read and overwritten by the same write: materialise first.
-        merged = cut_lineage(merged)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("obs_month")
-        .parquet(store)
-    )
+    batch = current_observations(pulls).select(*STORE_COLUMNS)
+    batch = batch.withColumn("obs_month", F.date_format("time", "yyyy-MM"))
+    batch.hint("rebalance", "obs_month").write.mode("append").partitionBy("obs_month").parquet(store)
 
 
 def weather_store_rows(spark: SparkSession, store: str) -> DataFrame:
-    """The weather store rows."""
-    return read_weather_store(spark, store).select(*STORE_COLUMNS)
+    """The current observation of every stored airport and hour."""
+    return current_observations(read_parquet_or_empty(spark, store, STORE)).select(*STORE_COLUMNS)
 
 
 BATCH_LOG = T.StructType([T.StructField("fetched_on", T.DateType())])

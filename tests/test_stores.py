@@ -1,5 +1,6 @@
 """Stores that are written in several runs end up exactly like a single full run."""
 
+import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -68,3 +69,37 @@ def test_incremental_refresh_in_any_order(spark, odd):
             "origin_wx_temperature_2m", "dest_wx_temperature_2m"]
     expected = labelled_from_observations(landed.distinct(), obs)
     assert rows(refresh.read_refreshed(spark, store), cols) == rows(expected, cols)
+
+
+class Stopped(Exception):
+    """Stands for a run that ends before its log is written."""
+
+
+def test_refresh_stopped_before_its_log_changes_nothing(spark, odd, monkeypatch):
+    landed = read_table(spark, odd, "flights")
+    obs = current_observations(read_table(spark, odd, "weather"))
+    names = archives.landed_archives(landed)
+    store = scratch()
+    refresh.refresh_dataset(spark, landed, obs, store, names[:5])
+    before = rows(refresh.read_refreshed(spark, store), ["flight_id"])
+
+    def stop(*args, **kwargs):
+        raise Stopped
+
+    with monkeypatch.context() as patched:
+        patched.setattr(spark, "createDataFrame", stop)  # the log is built after the rows are in place
+        with pytest.raises(Stopped):
+            refresh.refresh_dataset(spark, landed, obs, store)
+    assert rows(refresh.read_refreshed(spark, store), ["flight_id"]) == before
+    refresh.refresh_dataset(spark, landed, obs, store)
+    assert rows(refresh.read_refreshed(spark, store), ["flight_id"]) == rows(landed.select("flight_id").distinct())
+
+
+def test_weather_merge_never_touches_stored_files(spark, odd, tmp_path):
+    pulls = read_table(spark, odd, "weather")
+    store = tmp_path / "weather"
+    weather_store.merge_weather(spark, pulls, str(store))
+    stored = {f: f.stat().st_mtime_ns for f in store.rglob("*.parquet")}
+    weather_store.merge_weather(spark, pulls, str(store))
+    assert stored and all(f.stat().st_mtime_ns == at for f, at in stored.items())
+    assert rows(weather_store.weather_store_rows(spark, str(store))) == rows(current_observations(pulls))
