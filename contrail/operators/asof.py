@@ -26,8 +26,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from contrail.functions.clocks import seconds_since_epoch
+from contrail.session import broadcast_if_small, cut_lineage
 
 DAY = 86_400
+MAX_SPAN_ROWS = 200_000
 
 
 def _neighbours_bounded(obs: DataFrame, key: str, reach: int) -> DataFrame:
@@ -162,6 +164,7 @@ def asof_nearest(
             F.min(seconds_since_epoch(F.col(right_time))).alias("_tmin"),
             F.max(seconds_since_epoch(F.col(right_time))).alias("_tmax"),
         )
+        span = broadcast_if_small(cut_lineage(span), MAX_SPAN_ROWS)  # one row per key
         probes = probes.join(span, probes["_lkey"] == span["_skey"], "left").withColumn(
             "_p", F.when(F.col("_p").isNotNull(), F.least(F.greatest(F.col("_p"), F.col("_tmin")), F.col("_tmax")))
         ).drop("_skey", "_tmin", "_tmax")

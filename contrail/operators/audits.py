@@ -9,7 +9,7 @@ from contrail.functions.clocks import clock_minutes, iso_date
 from contrail.session import broadcast_if_small
 
 # Lookup tables (airports, carriers, manifest rows) are far below this bound.
-MAX_LOOKUP_ROWS = 5_000_000
+MAX_LOOKUP_ROWS = 200_000
 
 VALIDATION_CHECKS = [
     "bad_date",

@@ -19,7 +19,7 @@ from contrail.schemas import (
 from contrail.session import broadcast_if_small
 
 # A holiday calendar holds a few dozen dates a year; far below this bound.
-MAX_CALENDAR_DAYS = 1_000_000
+MAX_CALENDAR_DAYS = 200_000
 
 
 def clock_columns() -> dict:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.functions.weather import nan_to_null
-from contrail.session import broadcast_if_small
+from contrail.session import broadcast_if_small, cut_lineage
 
-MAX_CATEGORY_ROWS = 5_000_000
+MAX_CATEGORY_ROWS = 200_000
 SMOOTHING_MIN_SAMPLES = 20
 SMOOTHING = 10.0
 
@@ -85,7 +85,7 @@ def fit_ordinal(train: DataFrame, cols: list[str]) -> DataFrame:
 
 def ordinal_encode(df: DataFrame, mapping: DataFrame, cols: list[str]) -> DataFrame:
     """Replace each categorical column by its code; null or unseen values get -1."""
-    m = broadcast_if_small(mapping, MAX_CATEGORY_ROWS)
+    m = broadcast_if_small(cut_lineage(mapping), MAX_CATEGORY_ROWS)
     out = df
     for c in cols:
         side = m.filter(F.col("column") == c).select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}"))
@@ -129,7 +129,7 @@ def fit_target_encoders(train: DataFrame, cols: list[str], targets: dict[str, tu
 
 def target_encode(df: DataFrame, encoders: DataFrame, cols: list[str], names: list[str], priors: dict[str, float]) -> DataFrame:
     """Add ``<column>_te_<encoder>``; unseen or null values get the encoder's prior."""
-    enc = broadcast_if_small(encoders, MAX_CATEGORY_ROWS)
+    enc = broadcast_if_small(cut_lineage(encoders), MAX_CATEGORY_ROWS)
     out = df
     for c in cols:
         side = enc.filter(F.col("column") == c).select(

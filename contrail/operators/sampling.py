@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.clocks import iso_date
-from contrail.session import broadcast_if_small
+from contrail.session import broadcast_if_small, cut_lineage
 
 BUCKET_BITS = 12
-MAX_OFFSET_ROWS = 10_000_000
+MAX_OFFSET_ROWS = 200_000
 SEED = 42
 
 
@@ -35,6 +35,13 @@ def hash_bucket(key: Column, bits: int = BUCKET_BITS) -> Column:
     return F.shiftright(key, 64 - bits)
 
 
+def _running_sums(counts: DataFrame, groups: list[str], order: list[str]) -> DataFrame:
+    """Add ``_start``, the sum of ``_cnt`` before each row of its group, and ``_size``, the group's whole sum."""
+    before = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum("_cnt").over(before), F.lit(0))
+    return counts.withColumns({"_start": start, "_size": F.sum("_cnt").over(Window.partitionBy(*groups))})
+
+
 def assign_by_position(
     df: DataFrame,
     strata: list[str],
@@ -53,11 +60,16 @@ def assign_by_position(
     """
     bcols = [f"_b{i}" for i in range(len(buckets))]
     keyed = df.select("*", *[b.alias(c) for b, c in zip(buckets, bcols)])
-    counts = keyed.groupBy(*strata, *bcols).agg(F.count(F.lit(1)).alias("_cnt"))
-    w = Window.partitionBy(*strata).orderBy(*bcols)
-    offsets = counts.withColumn(
-        "_start", F.coalesce(F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).withColumn("_size", F.sum("_cnt").over(Window.partitionBy(*strata)))
+    offsets = cut_lineage(keyed.groupBy(*strata, *bcols).agg(F.count(F.lit(1)).alias("_cnt")))
+    if len(bcols) > 1:
+        # sum up the outer buckets first, so that no task holds all the inner ones
+        outer = [*strata, *bcols[:-1]]
+        sums = _running_sums(offsets.groupBy(*outer).agg(F.sum("_cnt").alias("_cnt")), strata, bcols[:-1])
+        sums = sums.select(*outer, F.col("_start").alias("_outer"), F.col("_size").alias("_all"))
+        offsets = _running_sums(offsets, outer, bcols[-1:]).join(sums, outer)
+        offsets = offsets.withColumns({"_start": F.col("_start") + F.col("_outer"), "_size": F.col("_all")}).drop("_outer", "_all")
+    else:
+        offsets = _running_sums(offsets, strata, bcols)
     if stratum_info is not None:
         offsets = offsets.join(stratum_info, strata, "left")
     first = label(F.col("_start"), F.col("_size"))

@@ -42,8 +42,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only when it provably has at most ``max_rows`` rows.
 
-    The check counts at most ``max_rows + 1`` rows; beyond the bound the frame
-    is returned unchanged and Spark keeps a shuffle join.
+    The check counts at most ``max_rows + 1`` rows, so pass a stored table, not
+    one that is costly to compute. Beyond the bound the frame is returned
+    unchanged and Spark keeps a shuffle join.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
