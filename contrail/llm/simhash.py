@@ -186,6 +186,25 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     return _pairs(probes.filter(F.col("n") <= SMALL_GROUP), max_bits).unionByName(_meetings(crowded, max_bits)).distinct()
 
 
+def _members(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``doc_id, text_id, fingerprint, first`` per row; first is the row of the group with the smallest doc_id (nulls last) and text_id."""
+    prints = docs.select("doc_id", _text_id().alias("text_id"), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
+    prints = written(prints, "fingerprints")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_id")
+    distinct = written(prints.groupBy("fingerprint").agg(F.min(row).alias("first")), "distinct_fingerprints")
+    roots = connected_components(fingerprint_links(distinct.select("fingerprint"), max_bits))
+    distinct = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    distinct = distinct.withColumn("component", F.coalesce("component", "fingerprint"))
+    firsts = distinct.groupBy("component").agg(F.min("first").alias("first"))
+    groups = written(distinct.drop("first").join(firsts, "component").select("fingerprint", "first"), "near_copy_groups")
+    return prints.join(groups, "fingerprint")
+
+
+def _text_id() -> Column:
+    """Tells apart the texts of rows that share a doc_id."""
+    return F.xxhash64("text")
+
+
 def group_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of ``docs(doc_id, text)``.
 
@@ -194,23 +213,26 @@ def group_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_b
     texts have fingerprint zero and link like any other; repeated rows stay; a
     null doc_id keeps its row and names a component only if it has no other id.
     """
-    prints = written(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
-    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    first = written(first, "distinct_fingerprints")
-    roots = connected_components(fingerprint_links(first.select("fingerprint"), max_bits))
-    first = first.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    first = first.withColumn("component", F.coalesce("component", "fingerprint"))
-    named = first.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = written(first.join(named, "component").select("fingerprint", "component_id"), "near_copy_groups")
-    return prints.join(groups, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    return _members(docs, shingle_words, max_bits).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id")
     )
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with only the smallest doc_id of every group of near copies; rows without an id stay."""
-    groups = group_near_copies(docs, shingle_words, max_bits)
-    return docs.join(groups.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of every group of near copies.
+
+    It is the row with the smallest doc_id. A row without an id stays only if
+    its group has no id, and of repeated rows one stays. Rows that share a
+    doc_id but not the text are judged apart.
+    """
+    members = _members(docs, shingle_words, max_bits)
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_id") == F.col("first.text_id"))
+    counted = members.groupBy("doc_id", "text_id").agg(F.bool_or(stays).alias("stays"), F.count(F.lit(1)).alias("n"))
+    marked = written(counted.filter("not stays or n > 1"), "near_copies").alias("marked")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", _text_id().alias("text_id")).alias("rows")
+    same = F.col("rows.doc_id").eqNullSafe(F.col("marked.doc_id")) & (F.col("rows.text_id") == F.col("marked.text_id"))
+    repeated = rows.join(marked.filter("stays"), same, "left_semi").dropDuplicates(["doc_id", "text_id"])
+    return rows.join(marked, same, "left_anti").unionByName(repeated).select("row.*")
 
 
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ import xxhash
 
 from contrail.llm import simhash
 from contrail.llm.components import connected_components
-from tests.llm.rows import documents
+from tests.llm.rows import documents, prose
 
 
 def slow_fingerprint(text: str | None) -> int:
@@ -68,7 +68,15 @@ def test_one_of_each_group_stays(docs):
     kept = simhash.drop_near_copies(docs)
     assert kept.columns == docs.columns
     ids = [r.doc_id for r in kept.select("doc_id").collect()]
-    assert 20 in ids and not {21, 22, 23} & set(ids) and ids.count(None) == 2
+    assert 20 in ids and not {21, 22, 23} & set(ids)
+    assert ids.count(57) == 1 and ids.count(None) == 1  # one of the repeated rows; the null text without id is a copy of row 50
+
+
+def test_rows_that_share_an_id_are_judged_apart(spark):
+    first, second = prose(200, 5), prose(200, 6)
+    rows = [(1, first), (5, first), (5, second), (5, second), (None, second), (None, prose(200, 7)), (None, prose(200, 7))]
+    kept = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, kept)) == sorted(f"Row(doc_id={i}, text={t!r})" for i, t in [(1, first), (5, second), (None, prose(200, 7))])
 
 
 def test_empty(no_docs):
