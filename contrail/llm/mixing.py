@@ -88,16 +88,16 @@ def plan_mixture(sized: DataFrame, budget: int | None = None, max_repeats: float
     weights down to it, else it is the smallest that keeps to ``max_repeats``.
     """
     blocks = written(sized.groupBy("source", "block").agg(F.sum("tokens").alias("tokens")), "mixing_blocks")
-    totals = blocks.groupBy("source").agg(F.sum("tokens").alias("tokens"))
-    whole = totals.agg(F.sum("tokens").alias("all_tokens"))
-    shares = written(totals.join(F.broadcast(whole)).withColumn("share", F.col("tokens") / F.col("all_tokens")), "mixing_shares")
+    all_tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
+    totals = blocks.groupBy("source").agg(F.sum("tokens").alias("tokens")).withColumn("all_tokens", F.lit(all_tokens))
+    shares = written(totals.withColumn("share", F.col("tokens") / F.col("all_tokens")), "mixing_shares")
     if target_entropy is None:
         exponent = find_exponent(shares, max_repeats, budget=budget)
     else:
         exponent = find_exponent(shares, target_entropy, entropy)
-    sums = shares.agg(F.sum(_weight(exponent)).alias("total"), F.min(_weight(exponent) / F.col("share")).alias("least"))
-    weighted = shares.join(F.broadcast(sums)).withColumn("weight", _weight(exponent) / F.col("total"))
-    per_pass = F.lit(budget) / F.col("all_tokens") if budget is not None else F.col("total") / F.col("least")
+    total, least = shares.agg(F.sum(_weight(exponent)), F.min(_weight(exponent) / F.col("share"))).first()
+    weighted = shares.withColumn("weight", _weight(exponent) / F.lit(total or 1.0))
+    per_pass = F.lit(budget) / F.col("all_tokens") if budget is not None else F.lit((total or 1.0) / (least or 1.0))
     quotas = weighted.withColumn("passes", F.round(F.col("weight") / F.col("share") * per_pass, 6))
     quotas = quotas.withColumn("whole_passes", F.floor("passes")).withColumn("rest", F.floor((F.col("passes") - F.col("whole_passes")) * F.col("tokens")))
     quotas = written(quotas.select("source", "share", "weight", "passes", "whole_passes", "rest"), "mixing_quotas")
