@@ -14,6 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +22,8 @@ from contrail.llm.tables import read_columns, written
 from contrail.llm.words import plain_words, text_bytes
 
 WINDOW = 10
-#: Bytes of benchmark text that one pass over the documents looks up.
-BLOCK_BYTES = 32 << 20
+#: Bytes of benchmark text that one pass over the documents looks up; a task holds about twenty times as much.
+BLOCK_BYTES = 8 << 20
 MATCHES = "struct<n_words: bigint, n_hit: bigint, spans: array<struct<item_id: bigint, start: bigint, length: bigint>>>"
 
 
@@ -46,18 +47,18 @@ def _keys(rows: np.ndarray) -> np.ndarray:
 def benchmark_suffixes(items: list[tuple[int, bytes | None]], window: int = WINDOW) -> TestSuffixes:
     """Every window of ``window`` words of the items; shorter items are one window."""
     ids: dict[bytes, int] = {}
-    low, high, about = [], [], []
+    low, high, about = [np.empty((0, window), np.uint32)], [np.empty((0, window), np.uint32)], [np.empty((0, 3), np.int64)]
     for item, text in items:
-        words = [ids.setdefault(w, len(ids) + 1) for w in plain_words(text)]
-        for start in range(max(1, len(words) - window + 1) if words else 0):
-            part = words[start : start + window]
-            rest = window - len(part)
-            low.append(part + [0] * rest)
-            high.append(part + [0xFFFFFFFF] * rest)
-            about.append((len(part), item, start))
-    length, item, offset = np.array(about, np.int64).reshape(-1, 3).T
-    shape = (-1, window)
-    return TestSuffixes(ids, _keys(np.array(low, np.uint32).reshape(shape)), _keys(np.array(high, np.uint32).reshape(shape)), length, item, offset)
+        words = np.array([ids.setdefault(w, len(ids) + 1) for w in plain_words(text)], np.uint32)
+        if not len(words):
+            continue
+        rest = (0, max(0, window - len(words)))
+        low.append(sliding_window_view(np.pad(words, rest), window))
+        high.append(sliding_window_view(np.pad(words, rest, constant_values=0xFFFFFFFF), window))
+        starts = np.arange(len(low[-1]))
+        about.append(np.column_stack([np.full_like(starts, min(len(words), window)), np.full_like(starts, item), starts]))
+    length, item, offset = np.concatenate(about).T
+    return TestSuffixes(ids, _keys(np.concatenate(low)), _keys(np.concatenate(high)), length, item, offset)
 
 
 def _occurrences(words: np.ndarray, tests: TestSuffixes, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -140,7 +141,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
         return found[0].select("doc_id", "found.*")
     # several blocks: bring the spans of a document together and count the covered words anew
     every = reduce(DataFrame.unionByName, [written(f.select("doc_id", F.xxhash64("text").alias("text"), "found.*"), "contamination") for f in found])
-    joined = every.groupBy("doc_id", "text").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"))
+    # equal rows have equal spans in each block, so the set holds every span once; then each row comes back
+    joined = every.groupBy("doc_id", "text").agg(
+        F.max("n_words").alias("n_words"), F.flatten(F.collect_set("spans")).alias("spans"), (F.count(F.lit(1)) / len(found)).cast("int").alias("rows")
+    )
+    joined = joined.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
     ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("a"), (s["start"] + s["length"]).alias("b"))))
     zero = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end"))
     covered = F.aggregate(ordered, zero, lambda t, s: F.struct((t["n"] + F.greatest(F.lit(0), s["b"] - F.greatest(t["end"], s["a"]))).alias("n"), F.greatest(t["end"], s["b"]).alias("end")))

@@ -40,7 +40,8 @@ def benchmark():
 def test_benchmark_passages(spark, docs, benchmark, block_bytes, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
     items = spark.createDataFrame(benchmark, "item_id long, text string")
-    rows = decontamination.find_contamination(docs.filter("doc_id is not null").distinct(), items).collect()
+    rows = decontamination.find_contamination(docs.filter("doc_id is not null"), items).collect()
+    assert len(rows) == len([i for i, _, _ in documents() if i is not None])  # repeated rows too
     found = {r.doc_id: (r.n_words, r.n_hit, {s.item_id for s in r.spans}) for r in rows}
     assert found == {i: slow_matches(t, [b for b in benchmark if b[0]]) for i, t, _ in documents() if i is not None}
     kept = decontamination.drop_contaminated(docs, items)
