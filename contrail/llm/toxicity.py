@@ -22,6 +22,8 @@ from contrail.llm.words import plain_words, text_bytes
 MAX_TOXIC, MAX_UNLABELLED, MAX_WORDS = 4000, 12000, 512
 FOLDS = 5
 STEPS, STEP_SIZE, DECAY = 400, 0.05, 1e-4
+#: Texts whose word sets a task holds at once.
+SLICE_ROWS = 256
 
 
 #: Words count as a whole and by their first bytes, so that inflected forms share evidence.
@@ -80,9 +82,12 @@ def fit_pu(toxic: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.
 def _sampled_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``known, words`` without repeats, of at most MAX_TOXIC confirmed toxic and MAX_UNLABELLED unlabelled training documents."""
 
-    @F.arrow_udf("array<binary>")
-    def stems_of(texts: pa.Array) -> pa.Array:
-        return pa.array([sorted(text_stems(plain_words(t))) for t in text_bytes(texts)], pa.list_(pa.binary()))
+    def stems_of(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(start, SLICE_ROWS)
+                stems = [sorted(text_stems(plain_words(t))) for t in text_bytes(part.column("text"))]
+                yield pa.RecordBatch.from_arrays([part.column("known"), pa.array(stems, pa.list_(pa.binary()))], ["known", "words"])
 
     def some(ids: DataFrame, most: int, known: bool) -> DataFrame:
         ids = ids.filter(~held_out(F.col("doc_id"))).select("doc_id", F.lit(known).alias("known"))
@@ -90,7 +95,7 @@ def _sampled_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     chosen = some(labels.filter("toxic = 1"), MAX_TOXIC, True).unionByName(some(docs, MAX_UNLABELLED, False))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most MAX_TOXIC + MAX_UNLABELLED ids
-    return written(texts.select("known", stems_of("text").alias("words")).distinct(), "toxicity_sample")
+    return written(texts.select("known", "text").mapInArrow(stems_of, "known boolean, words array<binary>").distinct(), "toxicity_sample")
 
 
 def _telling_words(counts: DataFrame, n_known: int, n_other: int) -> list[bytes]:
@@ -114,20 +119,17 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     sizes = {r["known"]: r["n"] for r in sample.groupBy("known").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not prior or not sizes.get(True) or not sizes.get(False):
         return ToxicityModel({}, -30.0)
-    counts = sample.select("known", F.explode("words").alias("word")).groupBy("word").agg(F.count_if("known").alias("a"), F.count_if(~F.col("known")).alias("b"))
+    single = sample.select("known", F.xxhash64("words").alias("text_id"), F.explode("words").alias("word"))
+    counts = single.groupBy("word").agg(F.count_if("known").alias("a"), F.count_if(~F.col("known")).alias("b"))
     words = _telling_words(counts, sizes[True], sizes[False])
-    place = {w: i for i, w in enumerate(words)}
-
-    @F.arrow_udf("array<int>")
-    def places(rows: pa.Array) -> pa.Array:
-        return pa.array([[place[w] for w in row if w in place] for row in rows.to_pylist()], pa.list_(pa.int32()))
-
-    rows = sample.select("known", places("words").alias("places")).collect()
-    x = np.zeros((len(rows), len(words)), np.float32)
-    for i, row in enumerate(rows):
-        x[i, row["places"]] = 1
-    is_known = np.array([row["known"] for row in rows])
-    weights, bias = fit_pu(x[is_known], x[~is_known], prior)
+    places = docs.sparkSession.createDataFrame([(bytearray(w), i) for i, w in enumerate(words)], "word binary, place int")
+    found = single.join(F.broadcast(places), "word").groupBy("known", "text_id").agg(F.sort_array(F.collect_list("place")).alias("places"))  # at most MAX_WORDS places
+    x = {known: np.zeros((n, len(words)), np.float32) for known, n in sizes.items()}  # texts without any of the words stay zero
+    rows = sorted(found.collect(), key=lambda r: r["text_id"])
+    for known in x:
+        for i, places_of in enumerate(r["places"] for r in rows if r["known"] == known):
+            x[known][i, places_of] = 1
+    weights, bias = fit_pu(x[True], x[False], prior)
     return ToxicityModel(dict(zip(words, weights.tolist())), bias)
 
 
