@@ -8,9 +8,12 @@ from html import unescape
 
 import numpy as np
 
+_REST_OF_TAG = r"((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>"
+#: Comments and elements without page text, then tags. As in browsers, an open script or the like hides the rest of the page.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head|svg|iframe|textarea|select)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[!?/][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|template|iframe|textarea)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"|<(title|noscript)(?=[\s/>]).*?(?:</\2\s*>|(?=</head\s*>|<body[\s>])|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*){_REST_OF_TAG}|<[!?/][^>]*>",
     re.S | re.I,
 )
 _ATTRIBUTE = re.compile(r"""(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -25,6 +28,18 @@ BLOCKS_END_P = frozenset("address article aside blockquote details div dl fields
 ENDS |= {tag: {"p"} for tag in BLOCKS_END_P}
 SCOPES = frozenset("ul ol dl table div article section td th body".split())
 
+
+def _edges(inside: str, outside: frozenset[str]) -> re.Pattern[str]:
+    """Tags that tell where an element ends: those of ``inside``, and opening tags of ``outside``, which cannot stand in it."""
+    return re.compile(rf"<!--.*?(?:-->|\Z)|<(script|style)(?=[\s>])[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)|<(/?)({inside}|{'|'.join(sorted(outside))})(?=[\s/>]){_REST_OF_TAG}", re.S | re.I)
+
+
+#: Elements whose text is left out, and that end before an element of the page if their closing tag is missing.
+HIDDEN = {
+    "svg": _edges("svg|foreignobject|desc|title", BLOCKS_END_P | frozenset("body p li dt dd tr td th span b em i strong img br".split())),
+    "select": _edges("select", BLOCKS_END_P - {"div", "hr"} | frozenset("body p li dt dd tr td th input textarea".split())),
+}
+
 #: Groups of tags, and beginnings of class, id and role words, that tell content from the rest.
 TAG_GROUPS = [
     {"p", "blockquote", "pre", "figure", "figcaption"}, {"h1", "h2", "h3", "h4", "h5", "h6"}, {"article", "main"}, {"div", "section", "td", "body", "html"},
@@ -55,6 +70,24 @@ class Page:
     linked: list[int] = field(default_factory=list)  # characters of each block inside links
 
 
+def _end_of_hidden(tag: str, html: str, at: int) -> int:
+    """Where the element of HIDDEN that opened just before ``at`` ends."""
+    depth, holders = 1, 0  # open elements of this tag, and open parts of a drawing that may hold page elements
+    for m in HIDDEN[tag].finditer(html, at):
+        name, step = (m[3] or "").lower(), -1 if m[2] else 1
+        if not name or name in ("svg", "foreignobject", "desc", "title") and m[4].endswith("/"):
+            continue
+        if name == tag == "svg" or name == tag and m[2]:
+            depth += step
+            if not depth:
+                return m.end()
+        elif name in ("foreignobject", "desc", "title"):
+            holders = max(0, holders + step)
+        elif not m[2] and not holders:
+            return m.start()
+    return len(html)
+
+
 def parse(html: str) -> Page:
     """Elements and blocks of a page; white space inside a block is one space, and character references are decoded."""
     page, stack, at, pieces, links = Page(), [(0, "html")], 0, [], 0
@@ -68,17 +101,23 @@ def parse(html: str) -> Page:
                 page.linked.append(min(links, len(text)))
             pieces, links = [], 0
 
-    for m in _MARKUP.finditer(html):
+    while m := _MARKUP.search(html, at):
         if m.start() > at:
             pieces.append(html[at : m.start()])
             if any(tag == "a" for _, tag in stack[-3:]):
                 links += m.start() - at
         at = m.end()
-        if m[3] is None:
+        if m[4] is None:
+            continue
+        tag, attributes = m[4].lower(), m[5]
+        if tag == "head":  # all that may stand in a head has no page text, so the first text or other element ends it
+            continue
+        if tag in HIDDEN:
+            if not m[3] and not attributes.endswith("/"):
+                at = _end_of_hidden(tag, html, at)
             continue
-        tag, attributes = m[3].lower(), m[4]
         plain = tag in INLINE and "=" not in attributes or tag == "a"
-        if m[2]:
+        if m[3]:
             depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][1] == tag), 0)
             if depth:
                 if any(i >= 0 for i, _ in stack[depth:]):
