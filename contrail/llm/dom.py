@@ -20,7 +20,7 @@ _ATTRIBUTE = re.compile(r"""(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Elements inside a line of text; without attributes they are no candidates of their own.
+#: Elements inside a line of text; they belong to the block around them and are no candidates of their own.
 INLINE = frozenset("a abbr b big cite code del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var label bdi bdo".split())
 #: An opening tag ends the open elements listed for it.
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -116,7 +116,7 @@ def parse(html: str) -> Page:
             if not m[3] and not attributes.endswith("/"):
                 at = _end_of_hidden(tag, html, at)
             continue
-        plain = tag in INLINE and "=" not in attributes or tag == "a"
+        plain = tag in INLINE
         if m[3]:
             depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][1] == tag), 0)
             if depth:

@@ -27,3 +27,10 @@ def blocks(html):
 )
 def test_elements_without_text_end_where_the_page_goes_on(html):
     assert blocks(html) == ["One.", "Two."]
+
+
+def test_inline_elements_with_attributes_stay_in_their_sentence():
+    html = '<p><span class="cap">T</span>he <b class=x>word</b>, <a href="#">next</a> <em id=e>one</em>.</p><p>Two.</p>'
+    page = parse(html)
+    assert [text for _, text in page.blocks] == ["The word, next one.", "Two."]
+    assert page.tags == ["html", "p", "p"]
