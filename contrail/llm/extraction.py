@@ -23,8 +23,10 @@ from contrail.llm.dom import Page, features, parse
 from contrail.llm.tables import read_columns
 from contrail.llm.words import text_bytes
 
-#: Bound of the training sample, and layouts made of each of its pages.
-MAX_PAGES, LAYOUTS = 300, 4
+#: Bound of the training sample, and layouts made of it, however many pages it has.
+MAX_PAGES, LAYOUTS = 300, 1200
+#: Samples of fewer articles are filled up with articles of SENTENCES.
+MIN_ARTICLES = 100
 MAX_SAMPLE_CHARS = 20_000
 SEED = 5
 KEPT = "data-kept"
@@ -37,6 +39,38 @@ OTHER_WRAPS = {
     "text": ["div class=comments", "section id=comments", "div class=comment-list", "div class=reviews", "aside class=sidebar", "div class=related", "div class=teaser", "ol class=commentlist", "div class=ad"],
 }
 
+#: Sentences of built-in articles; the trees see their length and stops, not their words.
+SENTENCES = """The bridge was closed for three days.
+After the storm, the crews checked every cable, every joint and every lamp before the first cars could cross again.
+Nobody was hurt.
+"We had planned for this," the engineer said, "but not for all of it at once."
+The town paid for the work from its own funds, and the county added a loan that runs for ten years.
+Most of the water comes from the hills north of the lake.
+In spring the snow melts, the streams rise, and the lower fields are under water for a week or two.
+Farmers know this and sow late.
+The museum shows tools, maps and letters from the years when the railway was built.
+Visitors can try the old signals, which still work.
+A second room, opened last year, tells how the families of the workers lived, what they ate and what they earned.
+Cut the onions, fry them slowly in butter, and add the flour when they are soft.
+Stir well.
+The sauce should be smooth, not too thick, and it needs more salt than you might think.
+Researchers counted the birds at forty places along the coast, twice a day, from March to October.
+They found fewer terns than ten years before, but more gulls.
+Why the numbers changed is not clear, and the authors warn against quick answers.
+The second half began with a surprise, as the home side changed its goalkeeper and both wings.
+It did not help.
+To install the program, unpack the archive, open the folder and run the script that fits your system.
+If it stops with an error, the log in the same folder names the step that failed.
+She wrote her first novel at night, at the kitchen table, while her children slept.
+It took six years, two publishers refused it, and the third printed only five hundred copies.
+Today it is read in schools.""".split("\n")
+HEADINGS = "What happened|The long way back|Results|How it works|A small town and its river|Before you start|Open questions|Notes from the coast".split("|")
+OTHER_TEXTS = """Home|About us|Contact|All rights reserved.|News|Sport|Culture|Sign in|Create an account|Search this site|Terms of use|Privacy policy|Help and support|Next page|Previous
+Share this page with your friends|Subscribe to our newsletter and get the best stories every week.|We use cookies to improve your visit. By going on you accept them.|Read more|Most read today
+Copyright 2020 by the publisher. No part of this site may be copied without permission.|Save up to half on selected shoes, bags and coats, this weekend only!|You might also like|Leave a reply
+Great article, thank you! I had the same problem last year and found no help anywhere.|I do not agree. The numbers in the second part are wrong, as others have said here before.|Posted in Travel|3 comments
+Ten places to see before the summer ends|Why this small phone beats the big ones|The new season starts on Friday: all dates, teams and channels|Follow us|Advertisement|Back to top""".replace("\n", "|").split("|")
+
 
 def _element(wrap: str, inside: str) -> str:
     tag, _, attribute = wrap.partition(" ")
@@ -85,25 +119,35 @@ def _labelled(page: Page) -> tuple[np.ndarray, np.ndarray]:
     return features(page), keep
 
 
-def train_extractor(pages: DataFrame) -> BoostedTrees:
-    """Fit on at most MAX_PAGES pages of ``pages(page_id, html)`` that mark their article; text beyond MAX_SAMPLE_CHARS is not sampled."""
-    marked = pages.filter(F.col("html").rlike("(?i)<(article|main)[ >]") & (F.length("html") <= MAX_SAMPLE_CHARS))
-    sample = [r["html"] for r in marked.orderBy(F.xxhash64("page_id"), "html").limit(MAX_PAGES).select("html").collect()]
-    articles, others = [], ["Home", "About us", "Contact", "All rights reserved."]
+def _made_article(rng: random.Random) -> list[str]:
+    """A heading and paragraphs of SENTENCES."""
+    return [rng.choice(HEADINGS), *(" ".join(rng.choices(SENTENCES, k=rng.randint(1, 7))) for _ in range(rng.randint(1, 15)))]
+
+
+def fit_extractor(sample: list[str]) -> BoostedTrees:
+    """Fit on LAYOUTS pages made of the articles and other texts of ``sample``, html that marks its article, and of built-in ones if these are few."""
+    articles, others = [], list(OTHER_TEXTS)
     for html in sample:
         page = parse(html)
         inside = [tag in ("article", "main") for tag in page.tags]
         for i in range(1, len(inside)):
             inside[i] = (inside[i] or inside[page.parents[i]]) and page.tags[i] not in ("nav", "aside", "footer", "form")
-        articles.append([text for holder, text in page.blocks if inside[holder]])
+        if article := [text for holder, text in page.blocks if inside[holder]]:
+            articles.append(article)
         others += [text for holder, text in page.blocks if not inside[holder]]
     rng = random.Random(SEED)
-    others += [text for article in articles for text in article[-1:]]
-    articles = [a for a in articles if a] or [["A heading", "This is a sentence of an article, and it is followed by another one. " * 3] * 2]
-    rows = [_labelled(parse(make_layout(a, others, rng))) for _ in range(LAYOUTS) for a in articles]
+    articles += [_made_article(rng) for _ in range(MIN_ARTICLES - len(articles))]
+    others += [article[-1] for article in articles]
+    rows = [_labelled(parse(make_layout(articles[k % len(articles)], others, rng))) for k in range(LAYOUTS)]
     return BoostedTrees().fit(np.vstack([x for x, _ in rows]), np.concatenate([y for _, y in rows]).astype(float))
 
 
+def train_extractor(pages: DataFrame) -> BoostedTrees:
+    """Fit on at most MAX_PAGES pages of ``pages(page_id, html)`` that mark their article; text beyond MAX_SAMPLE_CHARS is not sampled."""
+    marked = pages.filter(F.col("html").rlike("(?i)<(article|main)[ >]") & (F.length("html") <= MAX_SAMPLE_CHARS))
+    return fit_extractor([r["html"] for r in marked.orderBy(F.xxhash64("page_id"), "html").limit(MAX_PAGES).select("html").collect()])
+
+
 def decode(page: Page, margin: np.ndarray) -> list[bool]:
     """Which elements stay: the likeliest choice in which nothing stays below an element that goes."""
     stay = -np.logaddexp(0, -margin)

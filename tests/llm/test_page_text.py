@@ -1,8 +1,12 @@
 """Blocks of small pages, made up for the tests."""
 
+import random
+
 import pytest
 
-from contrail.llm.dom import parse
+from contrail.llm.dom import features, parse
+from contrail.llm.extraction import KEPT, decode, fit_extractor, make_layout
+from tests.llm.rows import prose
 
 
 def blocks(html):
@@ -34,3 +38,13 @@ def test_inline_elements_with_attributes_stay_in_their_sentence():
     page = parse(html)
     assert [text for _, text in page.blocks] == ["The word, next one.", "Two."]
     assert page.tags == ["html", "p", "p"]
+
+
+def test_text_is_found_without_pages_that_mark_their_article():
+    trees, rng, right = fit_extractor([]), random.Random(1), 0
+    for i in range(100):
+        article = [prose(rng.randint(15, 80), 100 * i + k).replace(" ba", ". Ba") + "." for k in range(rng.randint(2, 9))]
+        page = parse(make_layout(article, ["Start", "Next page", "All rights reserved.", prose(12, i)], rng).replace(f" class={KEPT}", ""))
+        kept = decode(page, trees.margin(features(page)))
+        right += [text for holder, text in page.blocks if kept[holder]] == article
+    assert right >= 95
