@@ -165,7 +165,9 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows in which a benchmark window occurs; all columns stay as they are."""
-    for items in _blocks(benchmark):
+    for k, items in enumerate(_blocks(benchmark)):
+        if k:  # write what the block before has left, so that no task holds two blocks
+            docs = written(docs, "uncontaminated")
         docs = docs.filter(matches(docs["text"], benchmark_suffixes(items))["n_hit"] == 0)
     return docs
 

@@ -49,6 +49,14 @@ def test_benchmark_passages(spark, docs, benchmark, block_bytes, monkeypatch):
     assert {r.doc_id for r in kept.select("doc_id").collect()} - {None} == {i for i, f in found.items() if not f[1]}
 
 
+def test_documents_are_dropped_one_block_at_a_time(spark, docs, benchmark, monkeypatch):
+    items = spark.createDataFrame(benchmark, "item_id long, text string")
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 400)
+    assert len(list(decontamination._blocks(items))) > 1
+    kept = decontamination.drop_contaminated(docs, items)
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("of(text") == 1
+
+
 def test_longest_match_is_one_span(benchmark):
     tests = decontamination.benchmark_suffixes([(1, prose(25, 7).encode())])
     (row,) = decontamination.match_shard([f"before, {prose(25, 7)} after".encode()], tests)
