@@ -11,7 +11,8 @@ lets more through.
 Consecutive edges with one anchor are compacted to a path before they are
 compared. Where an anchor has several paths the graph branches, and there the
 single edges are compared as well. Repeats keep the coordinates of their source
-and join to spans where these advance in step.
+and join to spans where these advance in step. Hashes only propose a span: words
+are removed where they equal the words at the source.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ WINDOW = 13
 ANCHOR = 5
 FILTER_BITS = 27
 FILTER_PIECES = 512
+#: Bytes of source passages that a task hands on at once.
+BATCH_BYTES = 4 << 20
 
 
 def _anchors(words: TextWords, at: np.ndarray, window: int) -> np.ndarray:
@@ -171,29 +174,66 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     return spans.select("doc_id", "start", "length", "source_id", (F.col("start") + F.col("shift")).alias("source_start"))
 
 
+def _source_passages(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """``source_id, source_start, length, words``: the words at the source of every span, from each row with the source's id."""
+    places = spans.groupBy("source_id").agg(F.collect_set(F.struct("source_start", "length")).alias("places"))
+
+    def passages(batches):
+        kinds = {"source_id": pa.int64(), "source_start": pa.int32(), "length": pa.int32(), "words": pa.binary()}
+        for batch in batches:
+            rows, size = [], 0
+            for source, text, wanted in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), batch.column(2)):
+                words = text.split() if text else []
+                for place in wanted.as_py():
+                    start, length = place["source_start"], place["length"]
+                    rows.append((source, start, length, b" ".join(words[start : start + length])))
+                    size += len(rows[-1][-1])
+                    if size > BATCH_BYTES:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds.values())], list(kinds))
+                        rows, size = [], 0
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds.values())], list(kinds))
+
+    found = docs.select(F.col("doc_id").alias("source_id"), "text").join(places, "source_id")
+    return found.mapInArrow(passages, "source_id long, source_start int, length int, words binary")
+
+
+def _equal_runs(words: list[bytes], source: list[bytes], window: int) -> list[tuple[int, int]]:
+    """Begin and end of every run of at least ``window`` words that agree place by place."""
+    n = min(len(words), len(source))
+    breaks = [-1, *(i for i in range(n) if words[i] != source[i]), n]
+    return [(a + 1, b) for a, b in zip(breaks, breaks[1:]) if b - a > window]
+
+
 def remove_repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id, n_words, n_removed, kept`` for every row of ``docs(doc_id, text)``.
 
-    kept joins by one space the words that no repeated span covers. Null and
-    empty texts have no words and keep an empty text.
+    kept joins by one space the words that no repeated span covers. Each span is
+    compared with the words at its source first. Null and empty texts have no
+    words and keep an empty text.
     """
-    spans = repeated_spans(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-    spans = written(spans, "repeated_spans")
+    spans = written(repeated_spans(docs, window), "repeated_spans")
+    release_shuffles(docs.sparkSession)
+    passages = written(_source_passages(docs, spans), "source_passages")
     release_shuffles(docs.sparkSession)
+    proposed = spans.join(passages, ["source_id", "source_start", "length"]).groupBy("doc_id").agg(F.collect_list(F.struct("start", "words")).alias("spans"))
     kind = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.binary())])
 
     @F.arrow_udf("struct<n_words: long, n_removed: long, kept: binary>")
     def keep(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
-        for text, removed in zip(text_bytes(texts), spans):
+        for text, proposed in zip(text_bytes(texts), spans):
             words = text.split() if text else []
             stay = np.ones(len(words), bool)
-            for span in removed.as_py() or []:
-                stay[span["start"] : span["start"] + span["length"]] = False
+            for span in proposed.as_py() or []:
+                start, source = span["start"], span["words"].split()
+                own = words[start : start + len(source)]
+                for a, b in [(0, len(own))] if own == source else _equal_runs(own, source, window):
+                    stay[start + a : start + b] = False
             out.append({"n_words": len(words), "n_removed": len(words) - int(stay.sum()), "kept": b" ".join(compress(words, stay.tolist()))})
         return pa.array(out, kind)
 
-    cut = docs.select("doc_id", "text").join(spans, "doc_id", "left").select("doc_id", keep("text", "spans").alias("cut"))
+    cut = docs.select("doc_id", "text").join(proposed, "doc_id", "left").select("doc_id", keep("text", "spans").alias("cut"))
     return cut.select("doc_id", "cut.n_words", "cut.n_removed", "cut.kept")
 
 

@@ -91,6 +91,14 @@ def test_spans_lead_to_their_source(docs):
         assert texts[s.doc_id][s.start : s.start + s.length] == texts[s.source_id][s.source_start : s.source_start + s.length]
 
 
+def test_only_words_equal_to_the_source_are_removed(spark):
+    passage, other = prose(30, 1), prose(50, 2)
+    rows = [(1, passage), (2, f"{prose(5, 3)} {passage}"), (2, other)]  # two texts share an id, and one of them repeats
+    cut = substrings.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_removed, bytes(r.kept).decode()) for r in cut) == sorted([(1, 0, passage), (2, 30, prose(5, 3)), (2, 0, other)])
+    assert substrings._equal_runs(list("abcdefg"), list("abXdefg"), 3) == [(3, 7)]
+
+
 def test_no_documents_have_no_repeats(no_docs):
     assert substrings.remove_repeated_spans(no_docs).count() == 0
 
