@@ -140,3 +140,14 @@ def test_holiday_windows(spark):
     )
     got = sorted(tuple(r) for r in flag_holidays(flights, cal).select("flight_id", "is_holiday", "is_holiday_serving").collect())
     assert got == [(1, 1, 0), (2, 1, 1), (3, 1, 0), (4, 0, 0), (5, 0, 0)]
+
+
+def test_medians_are_exact_over_many_value_ranges(spark):
+    rows = spark.range(5000).select(
+        (F.pmod(F.xxhash64("id"), F.lit(10**9)) / 7).alias("many"), (F.col("id") % 2).alias("two"), F.lit(None).cast("double").alias("none"),
+        F.when(F.col("id") % 3 == 0, F.lit(float("nan"))).otherwise(-F.col("id")).alias("gaps"),
+    )
+    expect = rows.agg(F.median("many"), F.median("two"), F.median(F.when(~F.isnan("gaps"), F.col("gaps")))).first()
+    assert prep.fit_medians(rows, rows.columns) == {"many": expect[0], "two": expect[1], "none": 0.0, "gaps": expect[2]}
+    sizes = [r["count"] for r in prep.value_counts(rows, rows.columns).groupBy("range").count().collect()]
+    assert len(sizes) > 4 and max(sizes) < sum(sizes) / 3  # no task holds all values
