@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.functions.weather import nan_to_null
+from contrail.operators.medians import medians
 from contrail.session import broadcast_if_small, cut_lineage
 
 MAX_CATEGORY_ROWS = 200_000
@@ -26,39 +27,9 @@ def _num(c: str) -> Column:
     return nan_to_null(F.col(c).cast("double"))
 
 
-def value_counts(train: DataFrame, cols: list[str]) -> DataFrame:
-    """``feature, value, n, range``: how often each non-null value of ``cols[feature]`` occurs, stored in value ranges of similar size."""
-    pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("feature"), _num(c).alias("value")) for i, c in enumerate(cols)]))
-    counts = train.select(pairs.alias("pair")).select("pair.*").filter("value is not null").groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
-    ranges = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return cut_lineage(counts.repartitionByRange(ranges, "feature", "value").withColumn("range", F.spark_partition_id()))
-
-
 def fit_medians(train: DataFrame, cols: list[str]) -> dict[str, float]:
-    """Exact median of each column's non-null, non-NaN training values; 0 for an empty column.
-
-    Only the value ranges that hold a feature's middle ranks are sorted.
-    """
-    counts = value_counts(train, cols)
-    sizes: dict[int, list[tuple[int, int]]] = {}
-    for r in counts.groupBy("feature", "range").agg(F.sum("n").alias("n")).collect():
-        sizes.setdefault(r["feature"], []).append((r["range"], r["n"]))
-    middle = []
-    for feature, ranges in sizes.items():
-        total, below = sum(n for _, n in ranges), 0
-        for k, n in sorted(ranges):
-            middle += [(feature, k, rank - below) for rank in {(total - 1) // 2, total // 2} if below <= rank < below + n]
-            below += n
-    if not middle:
-        return dict.fromkeys(cols, 0.0)
-    ranks = F.broadcast(train.sparkSession.createDataFrame(middle, "feature int, range int, rank long"))
-    w = Window.partitionBy("feature", "range", "rank").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    upto = counts.join(ranks, ["feature", "range"]).withColumn("upto", F.sum("n").over(w))
-    found: dict[int, list[float]] = {}
-    for r in upto.filter("upto > rank and upto - n <= rank").select("feature", "value").collect():
-        found.setdefault(r["feature"], []).append(r["value"])
-    values = {i: v[0] if v[0] == v[-1] else 0.5 * v[0] + 0.5 * v[-1] for i, v in found.items()}
-    return {c: values.get(i, 0.0) for i, c in enumerate(cols)}
+    """Exact median of each column's non-null, non-NaN training values; 0 for an empty column."""
+    return medians(train, cols)
 
 
 def approx_medians(train: DataFrame, cols: list[str], accuracy: int = 10_000) -> DataFrame:

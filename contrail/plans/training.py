@@ -12,20 +12,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.operators import models, preprocessing as prep, treeshap
-from contrail.operators.bundle import Bundle, load_bundle, save_bundle, tree_nodes
+from contrail.operators.boosting import Ensemble, Target, TreeParams, fit_together
+from contrail.operators.bundle import ORDINAL, Bundle, load_bundle, save_bundle
 from contrail.plans.modeling import Preprocessor, TASKS, target_encoders, train_rows, training_set
 from contrail.schemas import CATEGORICAL_FEATURES, FEATURE_ORDER, LABELS, NUMERIC_FEATURES
 from contrail.session import cut_lineage, fresh_dir
 
-# Default boosting parameters per kind of task. Delay minutes are heavy-tailed,
-# so the regressions use shallow trees on large leaves to avoid chasing outliers.
-CLASSIFIER_PARAMS = models.TreeParams()
-REGRESSOR_PARAMS = models.TreeParams(maxIter=20, maxDepth=3, stepSize=0.05, minInstancesPerNode=1000)
+# Default boosting parameters per kind of task, chosen by cross-validation on training rows.
+# Delay minutes are heavy-tailed, so a strong penalty keeps leaves from chasing outliers.
+CLASSIFIER_PARAMS = TreeParams()
+REGRESSOR_PARAMS = TreeParams(l1=0.0, l2=100.0, min_weight=500.0)
 
 
-def default_params(task: str) -> models.TreeParams:
+def default_params(task: str) -> TreeParams:
     """Boosting parameters of a task."""
     return REGRESSOR_PARAMS if task in ("minutes", "log_minutes") else CLASSIFIER_PARAMS
+
+
 PROBABILITY_PLACES = 4
 
 
@@ -43,16 +46,25 @@ def positive_weight(train: DataFrame, label: str) -> float:
     return row["neg"] / max(row["pos"], 1)
 
 
-def fit_task(vec: DataFrame, task: str, params: models.TreeParams | None = None):
-    """Fit one task's model on its train population."""
-    t = TASKS[task]
-    params = params or default_params(task)
+def target_of(vec: DataFrame, task: str, params: TreeParams | None = None) -> Target:
+    """What a task's model learns from its population among the train rows; positives are weighted."""
+    t, params = TASKS[task], params or default_params(task)
     train = t.population(train_rows(vec))
     if task == "minutes":
-        return models.fit_regressor(train, F.col("target_delay_minutes"), params)
+        return Target(train, F.col("target_delay_minutes"), False, params)
     if task == "log_minutes":
-        return models.fit_regressor(train, F.log1p(F.greatest(F.col("target_delay_minutes"), F.lit(0.0))), params)
-    return models.fit_classifier(train, t.label, positive_weight(train, t.label), params)
+        return Target(train, F.log1p(F.greatest(F.col("target_delay_minutes"), F.lit(0.0))), False, params)
+    return Target(train, F.col(t.label), True, params, positive_weight(train, t.label))
+
+
+def fit_tasks(vec: DataFrame, tasks: list[str]) -> dict[str, Ensemble]:
+    """Fit the tasks' models with their default parameters, all in the same jobs."""
+    return dict(zip(tasks, fit_together([target_of(vec, task) for task in tasks])))
+
+
+def fit_task(vec: DataFrame, task: str) -> Ensemble:
+    """Fit one task's model on its train population."""
+    return fit_tasks(vec, [task])[task]
 
 
 def bundle_of(pre: Preprocessor, fitted: dict) -> Bundle:
@@ -70,10 +82,21 @@ def bundle_of(pre: Preprocessor, fitted: dict) -> Bundle:
 
 def preprocess_with(bundle: Bundle, features: DataFrame) -> DataFrame:
     """Apply a bundle's saved preprocessing to rows of the training feature table."""
+    if bundle.encoding != ORDINAL:
+        return target_encoded(features, bundle)
     pre = Preprocessor(bundle.medians, bundle.scaler, bundle.codes, bundle.feature_order)
     return pre.transform(features)
 
 
+def target_encoded(features: DataFrame, bundle: Bundle) -> DataFrame:
+    """``features`` of a bundle whose categories stand for means of a target."""
+    name, codes = bundle.encoding, bundle.codes
+    prior = codes.agg(F.first(f"prior_{name}")).first()[0]
+    scaled = prep.scale(prep.impute(features, bundle.medians), bundle.scaler)
+    out = prep.target_encode(scaled, codes, CATEGORICAL_FEATURES, [name], {name: prior})
+    return out.withColumn("features", prep.assemble(out, bundle.feature_order))
+
+
 def score_with(bundle: Bundle, vec: DataFrame) -> DataFrame:
     """Both classifiers' class-1 probabilities (rounded), every row scored by both models."""
     out = models.positive_probability(bundle.models["cancelled"], vec, "_pc")
@@ -130,7 +153,7 @@ def train_log_minutes_model(spark: SparkSession, root: str) -> DataFrame:
 def trained_bundle(spark: SparkSession, root: str, path: str | None = None) -> tuple[str, DataFrame, Bundle]:
     """Train both classifiers and save them with the preprocessing: (bundle path, vectors, the fitted bundle)."""
     vec, pre = prepared_vectors(spark, root)
-    fitted = bundle_of(pre, {"cancelled": fit_task(vec, "cancelled"), "delayed": fit_task(vec, "delayed")})
+    fitted = bundle_of(pre, fit_tasks(vec, ["cancelled", "delayed"]))
     target = path or fresh_dir(spark, "bundle")
     save_bundle(spark, fitted, target)
     return target, vec, fitted
@@ -163,26 +186,16 @@ def save_model_bundle(spark: SparkSession, root: str) -> DataFrame:
 CONTRIBUTIONS = "flight_id bigint, base_value double, margin double, contributions array<struct<feature:string,value:double>>"
 
 
-def delay_ensemble(spark: SparkSession, model_path: str, model) -> treeshap.Ensemble:
-    """The saved delay classifier packed for TreeSHAP (log-odds scale)."""
-    return saved_ensemble(spark, model_path, model, scale=2.0)
-
-
-def saved_ensemble(spark: SparkSession, model_path: str, model, scale: float) -> treeshap.Ensemble:
-    """A saved model packed for TreeSHAP; ``scale`` is 2 for classifiers (log-odds) and 1 for regressions."""
-    nodes = tree_nodes(spark, model_path).toPandas()
-    return treeshap.build_ensemble(nodes, list(model.treeWeights), len(FEATURE_ORDER), scale=scale)
+def contributions(model: Ensemble, rows: DataFrame, order: list[str], id_col: str = "flight_id") -> DataFrame:
+    """``id, base_value, margin, contributions`` of each row's ``features``, on the scale of the model's raw output."""
+    explained = treeshap.explain_batches(treeshap.explainer(model, len(order)), id_col, "features", order)
+    return rows.select(id_col, "features").mapInPandas(explained, CONTRIBUTIONS.replace("flight_id", id_col))
 
 
 def explain_predictions(spark: SparkSession, root: str, bundle_path: str | None = None) -> DataFrame:
     """Exact tree contributions of each flight's delay score by a saved bundle, on the log-odds scale."""
-    path = bundle_path or trained_bundle(spark, root)[0]
-    bundle = load_bundle(spark, path)
-    ens = delay_ensemble(spark, f"{path}/models/delayed", bundle.models["delayed"])
-    vec = preprocess_with(bundle, training_set(spark, root))
-    return vec.select("flight_id", "features").mapInPandas(
-        treeshap.explain_batches(ens, "flight_id", "features", bundle.feature_order), CONTRIBUTIONS
-    )
+    bundle = load_bundle(spark, bundle_path or trained_bundle(spark, root)[0])
+    return contributions(bundle.models["delayed"], preprocess_with(bundle, training_set(spark, root)), bundle.feature_order)
 
 
 def explain_cancellation_and_minutes(spark: SparkSession, root: str, report: str | None = None) -> DataFrame:
@@ -193,13 +206,11 @@ def explain_cancellation_and_minutes(spark: SparkSession, root: str, report: str
     """
     vec, pre = prepared_vectors(spark, root)
     path = fresh_dir(spark, "bundle_explained")
-    fitted = {task: fit_task(vec, task) for task in ("cancelled", "minutes")}
+    fitted = fit_tasks(vec, ["cancelled", "minutes"])
     save_bundle(spark, bundle_of(pre, fitted), path)
     parts = []
-    for task, scale in (("cancelled", 2.0), ("minutes", 1.0)):
-        ens = saved_ensemble(spark, f"{path}/models/{task}", fitted[task], scale)
-        test = TASKS[task].population(vec.filter(F.col("split") == "test")).select("flight_id", "features")
-        told = test.mapInPandas(treeshap.explain_batches(ens, "flight_id", "features", FEATURE_ORDER), CONTRIBUTIONS)
+    for task, model in fitted.items():
+        told = contributions(model, TASKS[task].population(vec.filter(F.col("split") == "test")), FEATURE_ORDER)
         parts.append(told.select(F.lit(task).alias("task"), "flight_id", "base_value", F.col("margin").alias("prediction"), "contributions"))
     explained = cut_lineage(parts[0].unionByName(parts[1]))
     weight = explained.select("task", F.explode("contributions").alias("c")).groupBy("task", F.col("c.feature").alias("feature"))
@@ -210,12 +221,14 @@ def explain_cancellation_and_minutes(spark: SparkSession, root: str, report: str
     return explained
 
 
-def train_target_encoded_models(spark: SparkSession, root: str) -> DataFrame:
+def train_target_encoded_models(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """All three models on target-encoded categories: (task, flight_id, label, score) of their test flights.
 
-    Each task has an encoder of its own target. Every model is saved with its
-    encoder, medians, scaling and feature order.
+    Each task has an encoder of its own target. Every model is saved in the
+    folder of its task under ``store``, with its encoder, medians, scaling and
+    feature order.
     """
+    store = store or fresh_dir(spark, "bundles_encoded")
     ts = training_set(spark, root)
     train = train_rows(ts)
     pre, targets = Preprocessor.fit(train), target_encoders()
@@ -223,14 +236,16 @@ def train_target_encoded_models(spark: SparkSession, root: str) -> DataFrame:
     priors = encoders.agg(*[F.first(f"prior_{n}").alias(n) for n in targets]).first().asDict()
     scaled = prep.scale(prep.impute(ts, pre.medians), pre.scaler)
     encoded = cut_lineage(prep.target_encode(scaled, encoders, CATEGORICAL_FEATURES, list(targets), priors))
+    names = {"cancelled": "cancel", "delayed": "delay", "log_minutes": "logmin"}
+    orders = {task: [*NUMERIC_FEATURES, *[f"{c}_te_{e}" for c in CATEGORICAL_FEATURES]] for task, e in names.items()}
+    vectors = {task: encoded.select("flight_id", "split", *LABELS, prep.assemble(encoded, order).alias("features")) for task, order in orders.items()}
+    models_of = dict(zip(names, fit_together([target_of(vec, task) for task, vec in vectors.items()])))
     parts = []
-    for task, encoder in (("cancelled", "cancel"), ("delayed", "delay"), ("log_minutes", "logmin")):
-        order = [*NUMERIC_FEATURES, *[f"{c}_te_{encoder}" for c in CATEGORICAL_FEATURES]]
-        vec = encoded.select("flight_id", "split", *LABELS, prep.assemble(encoded, order).alias("features"))
-        model = fit_task(vec, task)
+    for task, encoder in names.items():
+        order, vec, model = orders[task], vectors[task], models_of[task]
         meta = bundle_of(pre, {task: model}).model_meta
-        saved = Bundle(pre.medians, pre.scaler, encoders, order, models={task: model}, model_meta=meta)
-        save_bundle(spark, saved, fresh_dir(spark, f"bundle_encoded_{task}"))
+        saved = Bundle(pre.medians, pre.scaler, encoders, order, models={task: model}, model_meta=meta, encoding=encoder)
+        save_bundle(spark, saved, f"{store}/{task}")
         t = TASKS["delayed" if task == "log_minutes" else task]
         test = t.population(vec.filter(F.col("split") == "test"))
         if task == "log_minutes":
@@ -252,7 +267,7 @@ def model_feature_importance(spark: SparkSession, root: str, k: int = 20) -> Dat
     """
     vec, _ = prepared_vectors(spark, root)
     model = fit_task(vec, "delayed")
-    values = model.featureImportances.toArray().tolist()
+    values = model.importances(len(FEATURE_ORDER)).tolist()
     rows = sorted(zip(FEATURE_ORDER, values), key=lambda fv: (-fv[1], fv[0]))[:k]
     return spark.createDataFrame(
         [(f, float(v), i + 1) for i, (f, v) in enumerate(rows)], "feature string, importance double, rank int"

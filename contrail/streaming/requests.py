@@ -88,7 +88,6 @@ def score_request_stream(
     landing: str,
     tables: dict[str, DataFrame],
     bundle: Bundle,
-    bundle_path: str,
     out: str,
     checkpoint: str,
     files_per_batch: int = 1,
@@ -105,7 +104,7 @@ def score_request_stream(
             "overwrite"
         ).parquet(f"{out}/rejects/batch_id={batch_id}")
         scored = score_requests(
-            spark, fresh, tables["airports"], tables["forecast_payloads"], tables["holidays"], bundle, bundle_path
+            spark, fresh, tables["airports"], tables["forecast_payloads"], tables["holidays"], bundle
         )
         scored.write.mode("overwrite").parquet(f"{out}/results/batch_id={batch_id}")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from contrail.functions.clocks import clock_minutes, hhmm_number, iso_date
 from contrail.functions.geo import elapsed_minutes, haversine_miles
 from contrail.functions.text import feature_display_name
+from contrail.operators.medians import medians_without_each_fold
 from contrail.operators import metrics, narratives, preprocessing as prep
 from contrail.operators.features import clock_columns
 from contrail.operators.schedule import schedule_columns
@@ -149,5 +150,10 @@ def test_medians_are_exact_over_many_value_ranges(spark):
     )
     expect = rows.agg(F.median("many"), F.median("two"), F.median(F.when(~F.isnan("gaps"), F.col("gaps")))).first()
     assert prep.fit_medians(rows, rows.columns) == {"many": expect[0], "two": expect[1], "none": 0.0, "gaps": expect[2]}
-    sizes = [r["count"] for r in prep.value_counts(rows, rows.columns).groupBy("range").count().collect()]
-    assert len(sizes) > 4 and max(sizes) < sum(sizes) / 3  # no task holds all values
+
+
+def test_medians_without_each_fold(spark):
+    rows = spark.range(700).select((F.pmod(F.xxhash64("id"), F.lit(999)) - 500.0).alias("x"), F.when(F.col("id") % 7 == 0, 1e300).alias("rare"), (F.col("id") % 3).alias("fold"))
+    found = medians_without_each_fold(rows, F.array("x", "rare", F.lit(None).cast("double")), 3, F.col("fold"), 3)
+    for g in range(3):
+        assert found[g].tolist() == [*rows.filter(F.col("fold") != g).agg(F.median("x"), F.median("rare")).first(), 0.0]

@@ -2,12 +2,16 @@
 
 import math
 
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
-from contrail.operators import metrics, models, treeshap
+from contrail.operators import metrics, models
 from contrail.operators.bundle import load_bundle
 from contrail.plans import training
-from contrail.plans.modeling import training_set
+from contrail.plans.modeling import TASKS, train_rows, training_set
 from contrail.schemas import FEATURE_ORDER
+from contrail.session import cut_lineage, fresh_dir
 
 
 def test_bundle_reload_and_explanations(spark, sf0001):
@@ -21,11 +25,7 @@ def test_bundle_reload_and_explanations(spark, sf0001):
     assert a == b and len(a) == vec.count()
     assert all(0 <= c <= 1 and 0 <= d <= 1 for c, d in a.values())
 
-    ens = training.delay_ensemble(spark, f"{path}/models/delayed", bundle.models["delayed"])
-    schema = "flight_id bigint, base_value double, margin double, contributions array<struct<feature:string,value:double>>"
-    shap = vec.select("flight_id", "features").mapInPandas(
-        treeshap.explain_batches(ens, "flight_id", "features", FEATURE_ORDER), schema
-    ).collect()
+    shap = training.contributions(bundle.models["delayed"], vec, FEATURE_ORDER).collect()
     assert len({r["base_value"] for r in shap}) == 1
     for r in shap:
         total = r["base_value"] + sum(c["value"] for c in r["contributions"])
@@ -55,7 +55,9 @@ def test_classifiers_rank_test_flights_at_any_partition_count(spark, sf001):
                 areas[task, partitions] = metrics.roc_auc(scored, t.label, "score").first()["auc"]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-    assert min(areas.values()) > 0.55
+    # with few cancelled flights, chance alone moves their area by several hundredths
+    floor = {"cancelled": 0.62 if vec.filter("target_cancelled = 1").count() >= 1000 else 0.55, "delayed": 0.56}
+    assert all(area >= floor[task] for (task, _), area in areas.items()), areas
     assert all(math.isclose(areas[task, "8"], areas[task, "200"], abs_tol=0.002) for task in ("cancelled", "delayed")), areas
 
 
@@ -68,9 +70,24 @@ def test_contributions_add_up_for_both_models(spark, sf0001):
         assert math.isclose(total, r["prediction"], rel_tol=1e-6, abs_tol=1e-6) and len(r["contributions"]) == len(FEATURE_ORDER)
 
 
+@pytest.mark.parametrize("job", ["train_minutes_model", "train_log_minutes_model"])
+def test_minutes_models_beat_the_training_mean(spark, sf001, job):
+    log = job == "train_log_minutes_model"
+    rows = getattr(training, job)(spark, sf001).toPandas()
+    train = TASKS["minutes"].population(train_rows(training_set(spark, sf001))).select("target_delay_minutes").toPandas().iloc[:, 0]
+    known, label, predicted = (np.log1p(v.clip(lower=-0.999 if v is rows["predicted_minutes"] else 0)) if log else v for v in (train, rows["label"], rows["predicted_minutes"]))
+    assert np.isfinite(predicted).all() and (rows["predicted_minutes"] > -1).all() if log else np.isfinite(predicted).all()
+    assert ((label - predicted) ** 2).mean() < ((label - known.mean()) ** 2).mean()
+
+
 def test_target_encoded_models_score_their_populations(spark, sf0001):
-    rows = training.train_target_encoded_models(spark, sf0001)
+    store = fresh_dir(spark, "tests")
+    rows = cut_lineage(training.train_target_encoded_models(spark, sf0001, store))
     test = training_set(spark, sf0001).filter("split = 'test'")
     operated = test.filter("target_cancelled = 0").count()
     assert {r["task"]: r["count"] for r in rows.groupBy("task").count().collect()} == {"cancelled": test.count(), "delayed": operated, "minutes": operated}
     assert rows.filter("score is null or isnan(score)").count() == 0
+    bundle = load_bundle(spark, f"{store}/cancelled")
+    again = models.positive_probability(bundle.models["cancelled"], training.preprocess_with(bundle, test), "p")
+    same = again.select("flight_id", F.bround("p", 4).alias("p")).join(rows.filter("task = 'cancelled'"), "flight_id")
+    assert same.count() == test.count() and same.filter("p != score").count() == 0

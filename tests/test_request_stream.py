@@ -16,7 +16,7 @@ def test_stream_equals_batch(spark, sf0001):
     bundle = load_bundle(spark, path)
     tables = {t: read_table(spark, sf0001, t) for t in ("airports", "forecast_payloads", "holidays")}
     reqs = read_table(spark, sf0001, "requests")
-    batch = score_requests(spark, reqs, tables["airports"], tables["forecast_payloads"], tables["holidays"], bundle, path)
+    batch = score_requests(spark, reqs, tables["airports"], tables["forecast_payloads"], tables["holidays"], bundle)
 
     work = fresh_dir(spark, "tests")
     days = sorted(r[0] for r in reqs.select(F.to_date("received_at")).distinct().collect())
@@ -24,7 +24,7 @@ def test_stream_equals_batch(spark, sf0001):
     for chunk in (days[:half], days[half:]):
         for day in chunk:
             reqs.filter(F.to_date("received_at") == day).coalesce(1).write.mode("append").parquet(f"{work}/landing")
-        streams.score_request_stream(spark, f"{work}/landing", tables, bundle, path, f"{work}/out",
+        streams.score_request_stream(spark, f"{work}/landing", tables, bundle, f"{work}/out",
                                      f"{work}/checkpoint", files_per_batch=16)
     streamed = streams.read_scored(spark, f"{work}/out")
     flat = ["request_id", "cancel_probability", "delay_probability", "destination", "distance", "elapsed_time",
