@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.clocks import iso_date
-from contrail.functions.weather import nan_to_null
-
+from contrail.functions.weather import ADVERSE_CODE, nan_to_null
+from contrail.schemas import DEST_PREFIX, ORIGIN_PREFIX
 
 
 def _tc() -> Column:
@@ -180,6 +180,45 @@ def regression_metrics(scored: DataFrame, n_features: int = 1) -> DataFrame:
     )
 
 
+#: Name of each cause, its cancellation code, and the column with the minutes it delayed a flight.
+CAUSES = [
+    ("carrier", "A", "CarrierDelay"),
+    ("weather", "B", "WeatherDelay"),
+    ("system", "C", "NASDelay"),
+    ("security", "D", "SecurityDelay"),
+    ("late aircraft", None, "LateAircraftDelay"),
+]
+
+
+def disruption_causes(ds: DataFrame) -> DataFrame:
+    """Reported causes against the weather observed at either end, five rows per carrier.
+
+    Flights without weather at both ends do not count towards the shares of
+    adverse weather. A flight that two causes delayed counts under both.
+    """
+    ends = [nan_to_null(F.col(p + "weather_code")) for p in (ORIGIN_PREFIX, DEST_PREFIX)]
+    worst = F.greatest(*ends)  # null only if both are
+    ds = ds.withColumns({"_known": worst.isNotNull(), "_adverse": F.coalesce(worst >= ADVERSE_CODE, F.lit(False))})
+
+    def adverse(flights: Column) -> Column:
+        return F.try_divide(100.0 * F.count_if(flights & F.col("_adverse")), F.count_if(flights & F.col("_known")).cast("double"))
+
+    sums, rows = [adverse(F.lit(True)).alias("all_adverse_pct")], []
+    for i, (cause, code, column) in enumerate(CAUSES):
+        minutes = nan_to_null(F.col(column))
+        cancelled = F.coalesce((F.col("target_cancelled") == 1) & (F.col("CancellationCode") == code), F.lit(False)) if code else F.lit(False)
+        delayed = F.coalesce(minutes > 0, F.lit(False))
+        told = {
+            "cancelled": F.count_if(cancelled),
+            "delayed": F.count_if(delayed),
+            "minutes": F.coalesce(F.sum(F.when(delayed, minutes)), F.lit(0.0)),
+            "adverse_pct": adverse(cancelled | delayed),
+        }
+        sums += [value.alias(f"_{name}_{i}") for name, value in told.items()]
+        rows.append(F.struct(F.lit(cause).alias("cause"), *[F.col(f"_{name}_{i}").alias(name) for name in told]))
+    return ds.groupBy("Reporting_Airline").agg(*sums).select("Reporting_Airline", F.inline(F.array(*rows)), "all_adverse_pct")
+
+
 def departure_delay_metrics(labelled: DataFrame) -> DataFrame:
     """How well departure delay predicts arrival delay on operated flights."""
     return regression_metrics(_delay_pairs(labelled), n_features=1)

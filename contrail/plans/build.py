@@ -88,6 +88,12 @@ def weather_disruption_profile(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def disruption_cause_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per carrier and reported cause: cancellations, delays, minutes, and how often the weather was adverse."""
+    columns = ("Reporting_Airline", "CancellationCode", *[minutes for _, _, minutes in reports.CAUSES])
+    return reports.disruption_causes(labelled_columns(spark, root, columns, ("weather_code",)))
+
+
 def scheduled_timestamps(spark: SparkSession, root: str) -> DataFrame:
     """Scheduled departure and arrival instants of each flight (null when a part is invalid)."""
     flights = read_flights(spark, root, "FlightDate", "CRSDepTime", "CRSArrTime")

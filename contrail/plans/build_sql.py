@@ -175,3 +175,24 @@ SELECT flight_id,
   CASE WHEN EXISTS (SELECT 1 FROM holidays h WHERE h.profile = 'training' AND abs(h.holiday - d.day) <= 1) THEN 1 ELSE 0 END AS is_holiday,
   CASE WHEN EXISTS (SELECT 1 FROM holidays h WHERE h.profile = 'serving' AND abs(h.holiday - d.day) <= 1) THEN 1 ELSE 0 END AS is_holiday_serving
 FROM d"""
+
+_CAUSES = [
+    ("carrier", "A", "CarrierDelay"), ("weather", "B", "WeatherDelay"), ("system", "C", "NASDelay"),
+    ("security", "D", "SecurityDelay"), ("late aircraft", "-", "LateAircraftDelay"),
+]
+DISRUPTION_CAUSE_REPORT_SQL = f"""
+WITH ds AS ({LABELLED_DATASET_SQL}), w AS (
+  SELECT *, CASE WHEN isnan(origin_wx_weather_code) THEN NULL ELSE origin_wx_weather_code END AS o,
+            CASE WHEN isnan(dest_wx_weather_code) THEN NULL ELSE dest_wx_weather_code END AS d FROM ds
+), f AS (SELECT *, coalesce(o >= 50, false) OR coalesce(d >= 50, false) AS adverse, o IS NOT NULL OR d IS NOT NULL AS known FROM w),
+a AS (SELECT Reporting_Airline, 100.0 * count(*) FILTER (adverse) / nullif(count(*) FILTER (known), 0) AS all_adverse_pct FROM f GROUP BY 1),
+c AS (""" + " UNION ALL ".join(f"""
+  SELECT Reporting_Airline, '{cause}' AS cause,
+         target_cancelled = 1 AND coalesce(CancellationCode = '{code}', false) AS cancelled,
+         coalesce({column} > 0 AND NOT isnan({column}), false) AS delayed, {column} AS m, adverse, known FROM f""" for cause, code, column in _CAUSES) + """
+)
+SELECT Reporting_Airline, cause, count(*) FILTER (cancelled) AS cancelled, count(*) FILTER (delayed) AS delayed,
+       coalesce(sum(m) FILTER (delayed), 0.0) AS minutes,
+       100.0 * count(*) FILTER ((cancelled OR delayed) AND adverse) / nullif(count(*) FILTER ((cancelled OR delayed) AND known), 0) AS adverse_pct,
+       any_value(all_adverse_pct) AS all_adverse_pct
+FROM c JOIN a USING (Reporting_Airline) GROUP BY 1, 2"""

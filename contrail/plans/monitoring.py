@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import factors, metrics, narratives
+from contrail.operators.calibration import calibrate
 from contrail.operators.labels import label_columns
 from contrail.plans.dataset import labelled_dataset
 from contrail.session import cut_lineage, fresh_dir
@@ -37,6 +38,20 @@ def roc_auc(spark: SparkSession, root: str) -> DataFrame:
     return metrics.roc_auc(scored, "target_cancelled", "cancel_probability")
 
 
+def recalibrate_scores(spark: SparkSession, root: str) -> DataFrame:
+    """What each logged score is worth as a probability, learnt from how the scored flights turned out.
+
+    Delay scores count only for flights that operated.
+    """
+    scored = scores_with_outcomes(spark, root)
+    tasks = F.array(
+        F.struct(F.lit("cancelled").alias("task"), F.col("cancel_probability").alias("score"), F.col("target_cancelled").alias("label")),
+        F.struct(F.lit("delayed").alias("task"), F.col("delay_probability").alias("score"), F.when(F.col("target_cancelled") == 0, F.col("target_delayed")).alias("label")),
+    )
+    rows = scored.select("model_version", F.inline(tasks))
+    return calibrate(rows, ["model_version", "task"], "label", "score")
+
+
 def classification_report(spark: SparkSession, root: str) -> DataFrame:
     """Per-class precision, recall, F1, support, accuracy and averages of logged delay scores."""
     scored = scores_with_outcomes(spark, root).filter(F.col("delay_probability").isNotNull())
