@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm.boosting import BoostedTrees
 from contrail.llm.dom import Page, features, parse
-from contrail.llm.tables import read_columns
+from contrail.llm.tables import first_by_hash, read_columns
 from contrail.llm.words import text_bytes
 
 #: Bound of the training sample, and layouts made of it, however many pages it has.
@@ -145,7 +145,7 @@ def fit_extractor(sample: list[str]) -> BoostedTrees:
 def train_extractor(pages: DataFrame) -> BoostedTrees:
     """Fit on at most MAX_PAGES pages of ``pages(page_id, html)`` that mark their article; text beyond MAX_SAMPLE_CHARS is not sampled."""
     marked = pages.filter(F.col("html").rlike("(?i)<(article|main)[ >]") & (F.length("html") <= MAX_SAMPLE_CHARS))
-    return fit_extractor([r["html"] for r in marked.orderBy(F.xxhash64("page_id"), "html").limit(MAX_PAGES).select("html").collect()])
+    return fit_extractor([r["html"] for r in first_by_hash(marked, F.xxhash64("page_id"), MAX_PAGES, "html").select("html").collect()])
 
 
 def decode(page: Page, margin: np.ndarray) -> list[bool]:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.session import fresh_dir
 from contrail.sources.tables import table_path
@@ -30,6 +31,18 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def first_by_hash(rows: DataFrame, key: Column, most: int, *ties: str) -> DataFrame:
+    """The ``most`` rows with the smallest ``key``, a 64-bit hash, in its order.
+
+    A bound on the hash lets about twice as many rows out of all tasks together,
+    so what is sorted does not grow with the number of tasks.
+    """
+    n = rows.count()
+    if n > 2 * most:
+        rows = rows.filter(key < F.lit(-(1 << 63) + (1 << 64) * 2 * most // n))
+    return rows.orderBy(key, *ties).limit(most)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Have Spark delete the shuffle files of finished steps.
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.tables import read_columns, written
+from contrail.llm.tables import first_by_hash, read_columns, written
 from contrail.llm.words import plain_words, text_bytes
 
 #: Bounds of the training sample and of the model.
@@ -91,7 +91,7 @@ def _sampled_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def some(ids: DataFrame, most: int, known: bool) -> DataFrame:
         ids = ids.filter(~held_out(F.col("doc_id"))).select("doc_id", F.lit(known).alias("known"))
-        return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+        return first_by_hash(ids, F.xxhash64("doc_id"), most, "doc_id")
 
     chosen = some(labels.filter("toxic = 1"), MAX_TOXIC, True).unionByName(some(docs, MAX_UNLABELLED, False))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most MAX_TOXIC + MAX_UNLABELLED ids
