@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.llm.decontamination import drop_contaminated
 from contrail.llm.mixing import mix_sources
@@ -11,6 +12,7 @@ from contrail.llm.simhash import drop_near_copies
 from contrail.llm.tables import read_columns, written
 from contrail.llm.toxicity import drop_toxic
 
+SEED = 17
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
@@ -35,8 +37,8 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """A shard and a slot for every row of the mix."""
-    return assign_shards(docs)
+    """Every row of the mix with its shard and slot; a random order keeps repeated documents apart."""
+    return assign_shards(docs, order=F.rand(SEED), keep=("text", "lang", "source", "n_chars"))
 
 
 STAGES = [
