@@ -17,7 +17,7 @@ from contrail.operators.asof import asof_nearest
 from contrail.operators.labels import label_columns, operated
 from contrail.operators.schedule import schedule_columns
 from contrail.operators.weather import conform_measures, current_observations
-from contrail.plans.dataset import BUCKET_SECONDS, TOLERANCE_SECONDS, build_labelled_dataset, labelled_columns
+from contrail.plans.dataset import BUCKET_SECONDS, TOLERANCE_SECONDS, labelled_columns
 from contrail.schemas import MEASURES, ORIGIN_PREFIX
 from contrail.sources.tables import read_flights, read_table, read_weather
 
@@ -181,7 +181,9 @@ def flag_holidays(spark: SparkSession, root: str) -> DataFrame:
 
 def training_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """flight_id, the 61 model features (57 numeric, 4 categorical) and the three labels."""
-    return feat.training_features(build_labelled_dataset(spark, root), read_table(spark, root, "holidays"))
+    columns = ("Reporting_Airline", "CRSElapsedTime", "Distance", "Month", "Quarter", "DayofMonth", "DayOfWeek")
+    dataset = labelled_columns(spark, root, columns, tuple(MEASURES))
+    return feat.training_features(dataset, read_table(spark, root, "holidays"))
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
