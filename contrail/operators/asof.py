@@ -29,7 +29,8 @@ from contrail.functions.clocks import seconds_since_epoch
 from contrail.session import broadcast_if_small, cut_lineage
 
 DAY = 86_400
-MAX_SPAN_ROWS = 200_000
+MAX_EDGE_ROWS = 50_000
+EDGE_COPIES = 64
 
 
 def _neighbours_bounded(obs: DataFrame, key: str, reach: int) -> DataFrame:
@@ -131,6 +132,29 @@ def join_intervals(
     return joined.drop("_lkey", "_p", "_pb", "_rkey", "_lo", "_hi", "_bucket", *[c for c in side.columns if c not in renames])
 
 
+def edge_observations(right: DataFrame, key: str, time_col: str, payload: list[str]) -> DataFrame:
+    """One row per key: ``_first`` and ``_last``, its earliest and latest observation."""
+    row = F.struct(time_col, *payload)
+    return right.groupBy(F.col(key).alias("_ekey")).agg(
+        F.min_by(row, time_col).alias("_first"), F.max_by(row, time_col).alias("_last")
+    )
+
+
+def join_edges(probes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Left-join probes (``_lkey``, ``_spread``) to the edges of their key.
+
+    Many edges are not broadcast but copied, and each probe meets the copy that
+    its ``_spread`` picks, so the probes of one key are dealt over many tasks.
+    """
+    edges = cut_lineage(edges)
+    small = broadcast_if_small(edges, MAX_EDGE_ROWS)
+    if small is not edges:
+        return probes.join(small, probes["_lkey"] == small["_ekey"], "left").drop("_ekey")
+    copies = edges.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(EDGE_COPIES - 1))))
+    same = (probes["_lkey"] == copies["_ekey"]) & (F.pmod(probes["_spread"], F.lit(EDGE_COPIES)) == copies["_copy"])
+    return probes.join(copies, same, "left").drop("_ekey", "_copy")
+
+
 def asof_nearest(
     left: DataFrame,
     right: DataFrame,
@@ -147,32 +171,36 @@ def asof_nearest(
     ``right`` must hold one row per (``right_key``, ``right_time``). A tie
     between an earlier and a later observation goes to the earlier one. With
     a tolerance, observations further than it (inclusive bound) do not match.
-    Without one, probes before the first or after the last observation are
-    clamped to it, so every probe of a key with data matches. Unmatched rows
-    and null probes are kept with null payload columns. ``right_time`` and
-    ``payload`` columns are appended under their own names.
+    Without one, every probe of a key with data matches: a probe before the
+    first or after the last observation gets that one. ``right`` is then read
+    twice, so pass a stored table. Unmatched rows and null probes are kept with
+    null payload columns. ``right_time`` and ``payload`` columns are appended
+    under their own names.
     """
     lk = F.col(left_key) if isinstance(left_key, str) else left_key
     pr = F.col(probe) if isinstance(probe, str) else probe
-    intervals = ownership_intervals(
-        right.select(right_key, right_time, *payload), right_key, right_time,
-        tolerance_seconds, bucket_seconds,
-    ).withColumnRenamed(right_key, "_rkey")
+    right = right.select(right_key, right_time, *payload)
+    intervals = ownership_intervals(right, right_key, right_time, tolerance_seconds, bucket_seconds).withColumnRenamed(right_key, "_rkey")
     probes = left.withColumn("_lkey", lk).withColumn("_p", seconds_since_epoch(pr))
+    bucket = F.floor(F.col("_p") / int(bucket_seconds))
     if tolerance_seconds is None:
-        span = right.groupBy(F.col(right_key).alias("_skey")).agg(
-            F.min(seconds_since_epoch(F.col(right_time))).alias("_tmin"),
-            F.max(seconds_since_epoch(F.col(right_time))).alias("_tmax"),
+        hashable = [c for c, kind in left.dtypes if "map<" not in kind]
+        probes = join_edges(probes.withColumn("_spread", F.xxhash64(*hashable)), edge_observations(right, right_key, right_time, payload))
+        edge = F.when(F.col("_p") < seconds_since_epoch(F.col(f"_first.{right_time}")), F.col("_first")).when(
+            F.col("_p") > seconds_since_epoch(F.col(f"_last.{right_time}")), F.col("_last")
         )
-        span = broadcast_if_small(cut_lineage(span), MAX_SPAN_ROWS)  # one row per key
-        probes = probes.join(span, probes["_lkey"] == span["_skey"], "left").withColumn(
-            "_p", F.when(F.col("_p").isNotNull(), F.least(F.greatest(F.col("_p"), F.col("_tmin")), F.col("_tmax")))
-        ).drop("_skey", "_tmin", "_tmax")
-    probes = probes.withColumn("_pb", F.floor(F.col("_p") / int(bucket_seconds)))
+        probes = probes.withColumn("_edge", edge).drop("_first", "_last")
+        # Matched already: an empty bucket of their own keeps these rows from meeting in one task.
+        bucket = F.when(F.col("_edge").isNull(), bucket).otherwise(F.col("_spread"))
+    probes = probes.withColumn("_pb", bucket)
     cond = (
         (probes["_lkey"] == intervals["_rkey"])
         & (probes["_pb"] == intervals["_bucket"])
         & probes["_p"].between(intervals["_lo"], intervals["_hi"])
     )
     joined = probes.join(intervals, cond, "left")
+    if tolerance_seconds is None:
+        joined = joined.withColumns({c: F.coalesce(F.col(f"_edge.{c}"), F.col(c)) for c in [right_time, *payload]})
+        # An edge observation's own nulls stay null: no interval holds a probe beyond the edges.
+        joined = joined.drop("_edge", "_spread")
     return joined.drop("_lkey", "_p", "_pb", "_rkey", "_lo", "_hi", "_bucket")

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from contrail.operators import requests as req
 from contrail.operators.bundle import Bundle
+from contrail.plans.requests import forecast_hours_of
 from contrail.plans.scoring import score_requests
 from contrail.schemas import REQUESTS
 
@@ -95,7 +96,9 @@ def score_request_stream(
     """Score every request file in ``landing`` with ``bundle``; results and rejects go to ``out``.
 
     ``tables`` holds the static inputs: airports, forecast_payloads, holidays.
+    The forecasts are parsed once for all batches.
     """
+    hours = forecast_hours_of(tables["forecast_payloads"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = _new_requests(spark, batch, out, batch_id)
@@ -103,9 +106,7 @@ def score_request_stream(
         judged.filter(F.col("error").isNotNull()).select("request_id", "received_at", "error").write.mode(
             "overwrite"
         ).parquet(f"{out}/rejects/batch_id={batch_id}")
-        scored = score_requests(
-            spark, fresh, tables["airports"], tables["forecast_payloads"], tables["holidays"], bundle
-        )
+        scored = score_requests(fresh, tables["airports"], hours, tables["holidays"], bundle)
         scored.write.mode("overwrite").parquet(f"{out}/results/batch_id={batch_id}")
 
     return _run(spark, landing, checkpoint, write_batch, files_per_batch)

@@ -3,6 +3,9 @@
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
+from contrail.operators import asof
 from contrail.operators.asof import asof_nearest
 
 BASE = dt.datetime(2024, 3, 9, 0, 0)
@@ -58,3 +61,27 @@ def test_random_against_brute_force_with_day_edges(spark):
     probes += [(1000 + i, "A", t + dt.timedelta(minutes=30)) for i, (_, t, _) in enumerate(obs[:20])]
     for tol, bucket in ((3 * 3600, 3600), (3 * 3600, 3 * 3600), (3 * 3600, 7 * 3600), (None, 86_400)):
         assert run(spark, probes, obs, tol, bucket) == brute(probes, obs, tol)
+
+
+def test_many_edges_are_copied_instead_of_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(asof, "MAX_EDGE_ROWS", 0)
+    obs = [(k, BASE + dt.timedelta(hours=h), None if h == 5 else float(h)) for k in "AB" for h in (1, 3, 5)]
+    probes = [(i, "ABC"[i % 3], BASE + dt.timedelta(minutes=20 * i - 600)) for i in range(90)] + [(99, "A", None)]
+    assert run(spark, probes, obs, None, 86_400) == brute(probes, obs, None)
+
+
+def test_probes_beyond_the_last_observation_of_one_key_spread(spark, monkeypatch):
+    monkeypatch.setattr(asof, "MAX_EDGE_ROWS", 0)
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan alone must spread them
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = spark.range(4000).select(F.col("id").alias("pid"), F.lit("X").alias("key"), F.lit(BASE + dt.timedelta(days=30)).alias("probe"))
+        right = spark.createDataFrame([("X", BASE, 1.0), ("X", BASE + dt.timedelta(hours=1), 2.0)], "key string, t timestamp_ntz, v double")
+        joined = asof_nearest(left, right, "key", "probe", "key", "t", ["v"], tolerance_seconds=None)
+        sizes = [r["count"] for r in joined.filter("v = 2").groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == 4000 and len(sizes) == 16 and max(sizes) < 500

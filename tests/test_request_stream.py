@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from contrail.operators.bundle import load_bundle
+from contrail.plans.requests import forecast_hours_of
 from contrail.plans.scoring import score_requests
 from contrail.plans.training import trained_bundle
 from contrail.session import fresh_dir
@@ -16,7 +17,7 @@ def test_stream_equals_batch(spark, sf0001):
     bundle = load_bundle(spark, path)
     tables = {t: read_table(spark, sf0001, t) for t in ("airports", "forecast_payloads", "holidays")}
     reqs = read_table(spark, sf0001, "requests")
-    batch = score_requests(spark, reqs, tables["airports"], tables["forecast_payloads"], tables["holidays"], bundle)
+    batch = score_requests(reqs, tables["airports"], forecast_hours_of(tables["forecast_payloads"]), tables["holidays"], bundle)
 
     work = fresh_dir(spark, "tests")
     days = sorted(r[0] for r in reqs.select(F.to_date("received_at")).distinct().collect())
