@@ -45,8 +45,9 @@ def labelled_from_observations(
 
     ``ends`` limits the weather match to the ends a report reads. The match
     keeps exactly one row per flight, so leaving an end out changes no other
-    column; it only saves its join. ``measures`` limits the weather columns,
-    and flight columns that ``flights`` lacks are left out.
+    column; it only saves its join. ``measures`` names the weather columns
+    (``time`` adds that of the chosen observation), and flight columns that
+    ``flights`` lacks are left out.
     """
     df = flights.withColumns(schedule_columns())
     intervals = weather_intervals(observations)
@@ -61,7 +62,7 @@ def labelled_from_observations(
 def weather_intervals(observations: DataFrame) -> DataFrame:
     """Each observation with the interval of probe times it is nearest to (within the tolerance)."""
     obs = conform_measures(observations, "")
-    return ownership_intervals(obs, "airport", "time", TOLERANCE_SECONDS, BUCKET_SECONDS).drop("time")
+    return ownership_intervals(obs, "airport", "time", TOLERANCE_SECONDS, BUCKET_SECONDS)
 
 
 def build_labelled_dataset(spark: SparkSession, root: str) -> DataFrame:
