@@ -85,8 +85,8 @@ def weather_features(df: DataFrame, prefix: str = "") -> DataFrame:
     return df.withColumns({**training, **extra})
 
 
-def training_features(dataset: DataFrame, holidays: DataFrame) -> DataFrame:
-    """The training feature table: flight_id, 57 numeric and 4 categorical features, labels.
+def training_features(dataset: DataFrame, holidays: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The training feature table: flight_id, 57 numeric and 4 categorical features, labels, and columns to ``keep``.
 
     Features are chosen from an allow-list, so an extra input column can never
     become a feature. Leakage columns (actual times, delays, causes) are not
@@ -98,7 +98,7 @@ def training_features(dataset: DataFrame, holidays: DataFrame) -> DataFrame:
         df = df.withColumns(weather_feature_columns(prefix, TRAINING))
     df = flag_holidays(df, holidays.filter(F.col("profile") == TRAINING))
     numeric = [F.col(c) for c in NUMERIC_FEATURES]
-    return df.select("flight_id", *numeric, *[F.col(c) for c in CATEGORICAL_FEATURES], *LABELS)
+    return df.select("flight_id", *numeric, *[F.col(c) for c in CATEGORICAL_FEATURES], *LABELS, *keep)
 
 
 def null_profile(features: DataFrame) -> DataFrame:

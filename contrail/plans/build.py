@@ -179,11 +179,11 @@ def flag_holidays(spark: SparkSession, root: str) -> DataFrame:
     return flagged.select("flight_id", "is_holiday", "is_holiday_serving")
 
 
-def training_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    """flight_id, the 61 model features (57 numeric, 4 categorical) and the three labels."""
+def training_feature_table(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """flight_id, the 61 model features (57 numeric, 4 categorical), the three labels and flight columns to ``keep``."""
     columns = ("Reporting_Airline", "CRSElapsedTime", "Distance", "Month", "Quarter", "DayofMonth", "DayOfWeek")
     dataset = labelled_columns(spark, root, columns, tuple(MEASURES))
-    return feat.training_features(dataset, read_table(spark, root, "holidays"))
+    return feat.training_features(dataset, read_table(spark, root, "holidays"), keep)
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
