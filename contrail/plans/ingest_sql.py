@@ -108,3 +108,10 @@ UNION ALL SELECT 'unknown_origin', unknown_origin::BIGINT FROM checks
 UNION ALL SELECT 'unknown_dest', unknown_dest::BIGINT FROM checks
 UNION ALL SELECT 'unknown_carrier', unknown_carrier::BIGINT FROM checks
 UNION ALL SELECT 'same_airport', same_airport::BIGINT FROM checks"""
+
+ENRICHED_FLIGHTS_SQL = LABELLED_DATASET_CTE + """
+SELECT ds.flight_id, ds.target_cancelled, ds.target_delayed, ds.target_delay_minutes,
+  om.obs_time AS origin_wx_time, ds.origin_wx_temperature_2m, ds.origin_wx_weather_code,
+  dm.obs_time AS dest_wx_time, ds.dest_wx_temperature_2m, ds.dest_wx_weather_code
+FROM ds LEFT JOIN om ON om.flight_id = ds.flight_id AND om.rn = 1
+LEFT JOIN dm ON dm.flight_id = ds.flight_id AND dm.rn = 1"""

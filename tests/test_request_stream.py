@@ -1,10 +1,11 @@
 """The request-scoring stream ends with exactly the batch scorer's rows, across a restart."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from contrail.operators.bundle import load_bundle
 from contrail.plans.requests import forecast_hours_of
-from contrail.plans.scoring import score_requests
+from contrail.plans.scoring import ranked_departures, score_requests
 from contrail.plans.training import trained_bundle
 from contrail.session import fresh_dir
 from contrail.sources.tables import read_table
@@ -12,9 +13,30 @@ from contrail.streaming import requests as streams
 from tests.oracle import rows_of
 
 
-def test_stream_equals_batch(spark, sf0001):
-    path, *_ = trained_bundle(spark, sf0001)
-    bundle = load_bundle(spark, path)
+@pytest.fixture(scope="module")
+def bundle(spark, sf0001):
+    return load_bundle(spark, trained_bundle(spark, sf0001)[0])
+
+
+def test_departure_hours_are_ranked_by_the_scores_of_requests(spark, sf0001, bundle):
+    requests, airports, holidays = (read_table(spark, sf0001, t) for t in ("requests", "airports", "holidays"))
+    hours = forecast_hours_of(read_table(spark, sf0001, "forecast_payloads"))
+    scored = {r["request_id"]: r for r in score_requests(requests, airports, hours, holidays, bundle).collect()}
+    trips = {}
+    for r in ranked_departures(requests, airports, hours, holidays, bundle).collect():
+        trips.setdefault(r["request_id"], []).append(r)
+    assert trips.keys() == scored.keys() and scored
+    for trip, rows in trips.items():
+        assert sorted(r["dep_hour"] for r in rows) == list(range(24))
+        by_risk = sorted(rows, key=lambda r: (r["disruption"], r["dep_hour"]))
+        assert [r["rank"] for r in by_risk] == list(range(1, 25))
+        (asked,) = [r for r in rows if r["requested"]]
+        c, d = scored[trip]["cancel_probability"], scored[trip]["delay_probability"]
+        assert (asked["cancel_probability"], asked["delay_probability"]) == (c, d)
+        assert asked["disruption"] == pytest.approx(c + (1 - c) * d, abs=1e-8)
+
+
+def test_stream_equals_batch(spark, sf0001, bundle):
     tables = {t: read_table(spark, sf0001, t) for t in ("airports", "forecast_payloads", "holidays")}
     reqs = read_table(spark, sf0001, "requests")
     batch = score_requests(reqs, tables["airports"], forecast_hours_of(tables["forecast_payloads"]), tables["holidays"], bundle)
