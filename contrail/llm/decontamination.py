@@ -9,6 +9,7 @@ in blocks, so a task never holds more than one block.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -120,11 +121,16 @@ def matches(text: Column, tests: TestSuffixes, window: int = WINDOW) -> Column:
     return of(text)
 
 
-def _blocks(benchmark: DataFrame) -> list[list[tuple[int, bytes | None]]]:
-    """The items, in blocks of about BLOCK_BYTES of text; read one after the other, so the driver holds one at a time."""
+def _block_count(benchmark: DataFrame) -> int:
+    """In how many blocks of about BLOCK_BYTES of text the items are read."""
+    size = benchmark.filter("item_id is not null").agg(F.sum(F.length(F.col("text").cast("binary")))).first()[0] or 0
+    return 1 + size // BLOCK_BYTES
+
+
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, bytes | None]]]:
+    """The items in blocks, read one after the other, so the driver holds one at a time."""
     items = benchmark.filter("item_id is not null").select("item_id", F.col("text").cast("binary").alias("text"))
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    n = 1 + size // BLOCK_BYTES
+    n = _block_count(benchmark)
     for k in range(n):
         yield [(r["item_id"], r["text"]) for r in items.filter(F.pmod(F.xxhash64("item_id"), F.lit(n)) == k).collect()]
 
@@ -136,11 +142,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     words of a longest verbatim match. Items without words, null items and null
     texts match nothing; items of fewer words than the window match as a whole.
     """
-    found = [docs.select("doc_id", "text", matches(F.col("text"), benchmark_suffixes(items, window), window).alias("found")) for items in _blocks(benchmark)]
-    if len(found) == 1:
-        return found[0].select("doc_id", "found.*")
-    # several blocks: bring the spans of a document together and count the covered words anew
-    every = reduce(DataFrame.unionByName, [written(f.select("doc_id", F.xxhash64("text").alias("text"), "found.*"), "contamination") for f in found])
+    alone, found = _block_count(benchmark) == 1, []
+    for items in _blocks(benchmark):
+        part = docs.select("doc_id", "text", matches(F.col("text"), benchmark_suffixes(items, window), window).alias("found"))
+        if alone:
+            return part.select("doc_id", "found.*")
+        # written before the next block is read, so that neither driver nor tasks hold two
+        found.append(written(part.select("doc_id", F.xxhash64("text").alias("text"), "found.*"), "contamination"))
+    # bring the spans of a document together and count the covered words anew
+    every = reduce(DataFrame.unionByName, found)
     # equal rows have equal spans in each block, so the set holds every span once; then each row comes back
     joined = every.groupBy("doc_id", "text").agg(
         F.max("n_words").alias("n_words"), F.flatten(F.collect_set("spans")).alias("spans"), (F.count(F.lit(1)) / len(found)).cast("int").alias("rows")
