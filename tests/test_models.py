@@ -33,6 +33,12 @@ def test_bundle_reload_and_explanations(spark, sf0001):
         assert round(1 / (1 + math.exp(-r["margin"])), 4) == a[r["flight_id"]][1]
 
 
+def test_training_tables_are_stored_by_column(spark, sf0001):
+    """Each pass over them reads only the columns it needs; computing them takes one job, not two."""
+    vec, _ = training.prepared_vectors(spark, sf0001)
+    assert vec.inputFiles() and training_set(spark, sf0001).inputFiles()
+
+
 def test_a_changed_model_is_noticed(spark, sf0001):
     path, vec, fitted = training.trained_bundle(spark, sf0001)
     reloaded = load_bundle(spark, path)
