@@ -46,6 +46,20 @@ def test_first_tree_is_the_best_stump(rows):
     assert np.allclose(model.value[0, 1:], [left, right], rtol=1e-4) and np.isclose(model.base, y.mean())
 
 
+def test_passes_read_blocks_and_count_every_row(rows):
+    """Each record holds many rows of a task, and sums over pairs of bins equal those over single bins."""
+    table = rows.select(F.col("flight_id").alias("id"), F.col("y").alias("label"), F.lit(0).alias("fold"), "features")
+    edges = [boosting.bin_edges(np.vstack(rows.toPandas()["features"]))]
+    blocks = boosting.dealt(boosting.binned(table, lambda x, fold, g: x, edges), 3000).collect()
+    assert len(blocks) <= 16 and sorted(i for b in blocks for i in np.frombuffer(b["id"], np.int64)) == list(range(3000))
+    rng = np.random.default_rng(1)
+    bins, node, weight = rng.integers(0, boosting.BINS, (3, 500)).astype(np.uint8), rng.integers(0, 4, 500), rng.random(500)
+    expected = np.zeros((4, 3, boosting.BINS))
+    for f in range(3):
+        np.add.at(expected[:, f], (node, bins[f]), weight)
+    assert np.allclose(boosting._histograms(node, 4, bins, (weight,))[:, 0], expected)
+
+
 @pytest.mark.parametrize("penalty", ["l1", "l2"])
 def test_penalties_shrink_leaves(rows, penalty):
     sizes = []
