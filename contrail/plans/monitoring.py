@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from contrail.operators import factors, metrics, narratives
 from contrail.operators.calibration import calibrate
 from contrail.operators.labels import label_columns
-from contrail.plans.dataset import labelled_dataset
+from contrail.operators.weather import current_observations
+from contrail.plans.dataset import MATCH_COLUMNS, labelled_from_observations
 from contrail.session import cut_lineage, fresh_dir
 from contrail.sources.tables import read_flights, read_table, read_weather
 
 FOLDS = 10
+#: The weather that narratives, prompts and prediction records tell of.
+REPORTED_MEASURES = ("temperature_2m", "wind_speed_10m", "wind_gusts_10m", "visibility", "precipitation")
 
 
 def logged_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -124,15 +127,21 @@ def risk_badges(spark: SparkSession, root: str) -> DataFrame:
     return scores.select("score_id", badge.alias("badge"), color.alias("color"))
 
 
-def scored_flights_with_weather(spark: SparkSession, root: str, scores: DataFrame) -> DataFrame:
-    """The labelled dataset restricted (by a semi join) to flights that appear in ``scores``."""
-    flights = read_flights(spark, root).join(scores.select("flight_id").distinct(), "flight_id", "left_semi")
-    return labelled_dataset(flights, read_weather(spark, root))
+def scored_flights_with_weather(spark: SparkSession, root: str, scores: DataFrame, facts: tuple[str, ...]) -> DataFrame:
+    """The labelled dataset of flights that appear in ``scores``, with the weather that narratives tell of and the flight columns ``facts``.
 
+    The semi join and the match with the weather move whole rows, so columns are left out before them.
+    """
+    flights = read_flights(spark, root, *dict.fromkeys([*MATCH_COLUMNS, *facts]))
+    flights = flights.join(scores.select("flight_id").distinct(), "flight_id", "left_semi")
+    observations = current_observations(read_weather(spark, root, *REPORTED_MEASURES))
+    return labelled_from_observations(flights, observations, measures=REPORTED_MEASURES)
 
-def _narrated(spark: SparkSession, root: str) -> DataFrame:
-    scores = logged_scores(spark, root)
-    ds = scored_flights_with_weather(spark, root, scores)
+
+def _narrated(spark: SparkSession, root: str, *facts: str) -> DataFrame:
+    # Copies of a score share its flight, so one shuffle serves to drop them and to meet the flights.
+    scores = read_table(spark, root, "score_log").repartition("flight_id").dropDuplicates(["flight_id", "score_id"])
+    ds = scored_flights_with_weather(spark, root, scores, facts)
     df = scores.join(ds, "flight_id", "left")
     c, d = F.col("cancel_probability") * 100, F.col("delay_probability") * 100
     cl, dl = narratives.level(c, narratives.CANCEL_LEVELS), narratives.level(d, narratives.DELAY_LEVELS)
@@ -162,7 +171,7 @@ def risk_narratives(spark: SparkSession, root: str) -> DataFrame:
 
 def prediction_record_frame(spark: SparkSession, root: str, names: dict[str, str] | None = None) -> DataFrame:
     """Nested prediction records per logged score."""
-    df = _narrated(spark, root)
+    df = _narrated(spark, root, "CRSElapsedTime", "Distance")
 
     def end(prefix: str):
         return F.struct(
@@ -196,7 +205,7 @@ def prediction_records(spark: SparkSession, root: str, out_dir: str | None = Non
 
 def summary_prompts(spark: SparkSession, root: str) -> DataFrame:
     """Per logged score, the prompt text for an external summary of the flight's risk."""
-    df = _narrated(spark, root)
+    df = _narrated(spark, root, "Reporting_Airline", "Flight_Number_Reporting_Airline")
 
     def end_text(label: str, prefix: str):
         return F.format_string(
