@@ -157,3 +157,17 @@ def test_medians_without_each_fold(spark):
     found = medians_without_each_fold(rows, F.array("x", "rare", F.lit(None).cast("double")), 3, F.col("fold"), 3)
     for g in range(3):
         assert found[g].tolist() == [*rows.filter(F.col("fold") != g).agg(F.median("x"), F.median("rare")).first(), 0.0]
+
+
+def test_medians_read_the_rows_a_few_times(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(120_000).select((F.pmod(F.xxhash64("id"), F.lit(10**9)) / 7).alias("x"))
+    expect = rows.agg(F.median("x")).first()[0]
+    assert prep.fit_medians(rows.mapInArrow(seen, "x double"), ["x"]) == {"x": expect}
+    assert read.value <= 4 * 120_000
