@@ -1,5 +1,8 @@
 """Boosted trees against plain code over the same rows, and what their penalties do."""
 
+import os
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +63,25 @@ def test_passes_read_blocks_and_count_every_row(rows):
     assert np.allclose(boosting._histograms(node, 4, bins, (weight,))[:, 0], expected)
 
 
+def test_bins_of_many_folds_take_little_space(spark):
+    """Ten folds whose bins differ a little are stored in less than three times the space of one, and read back unchanged."""
+    n, width, folds = 40_000, 4, 10
+    features = F.array(*[F.pmod(F.xxhash64("id", F.lit(f)), F.lit(10_007)).cast("double") for f in range(width)])
+    table = spark.range(n).select("id", F.lit(1.0).alias("label"), (F.col("id") % folds).cast("int").alias("fold"), features.alias("features"))
+    edges = [[np.linspace(300, 9700, boosting.BINS - 1) + g for _ in range(width)] for g in range(folds)]
+    blocks = boosting.dealt(boosting.binned(table, lambda x, fold, g: x, edges), n)
+    size = sum(os.path.getsize(urlparse(f).path) for f in blocks.inputFiles())
+    single = boosting.dealt(boosting.binned(table, lambda x, fold, g: x, edges[:1]), n)
+    assert size < 3 * sum(os.path.getsize(urlparse(f).path) for f in single.inputFiles())
+    x = {r["id"]: r["features"] for r in table.filter("id < 500").collect()}
+    fits = [boosting.Fit(TreeParams(), True, fold=g) for g in range(folds)]
+    for batch in blocks.toArrow().to_batches():
+        for block in boosting._blocks(batch, fits, width):
+            for at in np.flatnonzero(block.ids < 500):
+                expected = [[np.searchsorted(cuts, v) for cuts, v in zip(own, x[block.ids[at]])] for own in edges]
+                assert block.bins[:, :, at].tolist() == expected
+
+
 @pytest.mark.parametrize("penalty", ["l1", "l2"])
 def test_penalties_shrink_leaves(rows, penalty):
     sizes = []
