@@ -9,7 +9,7 @@ from contrail.operators import factors, metrics, narratives
 from contrail.operators.calibration import calibrate
 from contrail.operators.labels import label_columns
 from contrail.operators.weather import current_observations
-from contrail.plans.dataset import MATCH_COLUMNS, labelled_from_observations
+from contrail.plans.dataset import MATCH_COLUMNS, dealt_by_day, labelled_from_observations
 from contrail.session import cut_lineage, fresh_dir
 from contrail.sources.tables import read_flights, read_table, read_weather
 
@@ -131,9 +131,10 @@ def scored_flights_with_weather(spark: SparkSession, root: str, scores: DataFram
     """The labelled dataset of flights that appear in ``scores``, with the weather that narratives tell of and the flight columns ``facts``.
 
     The semi join and the match with the weather move whole rows, so columns are left out before them.
+    Repeated landings are dropped after it, among the flights that are left.
     """
-    flights = read_flights(spark, root, *dict.fromkeys([*MATCH_COLUMNS, *facts]))
-    flights = flights.join(scores.select("flight_id").distinct(), "flight_id", "left_semi")
+    flights = read_table(spark, root, "flights").select("flight_id", *dict.fromkeys([*MATCH_COLUMNS, *facts]))
+    flights = dealt_by_day(flights.join(scores.select("flight_id").distinct(), "flight_id", "left_semi")).distinct()
     observations = current_observations(read_weather(spark, root, *REPORTED_MEASURES))
     return labelled_from_observations(flights, observations, measures=REPORTED_MEASURES)
 

@@ -2,11 +2,13 @@
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from contrail.operators import asof
 from contrail.operators.asof import asof_nearest
+from contrail.plans.dataset import labelled_from_observations
 
 BASE = dt.datetime(2024, 3, 9, 0, 0)
 
@@ -85,3 +87,23 @@ def test_probes_beyond_the_last_observation_of_one_key_spread(spark, monkeypatch
         for k, v in kept.items():
             spark.conf.set(k, v)
     assert sum(sizes) == 4000 and len(sizes) == 16 and max(sizes) < 500
+
+
+def test_flights_move_once_to_meet_the_weather_of_both_ends(spark):
+    # Made up for the test: each observation's temperature is its hour since March 1st.
+    start = dt.datetime(2024, 3, 1)
+    obs = spark.createDataFrame([(a, start + dt.timedelta(hours=h), float(h)) for a in "XY" for h in range(0, 49, 2)],
+                                "airport string, time timestamp_ntz, temperature_2m double")
+    flights = spark.createDataFrame(
+        [(1, "2024-03-01", "2400", "0000", "X", "Y"), (2, "2024-03-02", "0000", "2400", "X", "Y"), (3, "2024-03-01", "2259", "2300", "Y", "X"),
+         (4, "2024-03-01", "2301", "0101", "X", "X"), (5, "no date", "1000", "1100", "X", "Y"), (6, None, "1000", "1100", "X", "Y"),
+         (7, "2024-03-04", "0100", "0500", "X", "Y"), (8, "2024-02-29", "2100", "2400", "Y", "X"), (9, "2024-03-02", "0900", "1000", "Z", None)],
+        "flight_id long, FlightDate string, CRSDepTime string, CRSArrTime string, Origin string, Dest string",
+    ).withColumns({"Cancelled": F.lit(0.0), "ArrDelay": F.lit(0.0), "ArrDel15": F.lit(0.0)})
+    labelled = labelled_from_observations(flights, obs, measures=("temperature_2m",))
+    got = {r["flight_id"]: (r["origin_wx_temperature_2m"], r["dest_wx_temperature_2m"]) for r in labelled.collect()}
+    none = (None, None)
+    assert got == {1: (24, 0), 2: (24, 48), 3: (22, 22), 4: (24, 2), 5: none, 6: none, 7: none, 8: (0, 0), 9: none}
+    plan = labelled._jdf.queryExecution().executedPlan().toString()
+    dealt_by = set(re.findall(r"Exchange hashpartitioning\((\w+)#[^,]*, (\w+)", plan))
+    assert not [keys for keys in dealt_by if "_pb" in keys or "_lkey" in keys]
